@@ -309,3 +309,41 @@ def total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.table_preview(load_raw(spark, data_dir).orders)
+
+
+# --------------------------------------------------------------------------- #
+# Loading, building and checking the warehouse
+# --------------------------------------------------------------------------- #
+def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.sources.ingest import ingest_raw
+
+    return ingest_raw(spark, data_dir)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans.warehouse import publish
+
+    return publish(_wh(spark, data_dir), mode="table")
+
+
+def data_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans.quality import run_data_tests
+    from agora.plans.warehouse import materialize_models
+
+    wh = _wh(spark, data_dir)
+    models = materialize_models(
+        wh,
+        ("int_customer_orders", "int_rfm_scores", "int_product_performance", "int_seller_performance",
+         "dim_customers", "dim_products", "dim_sellers", "fct_orders", "fct_order_items"),
+    )
+    raw = wh.raw
+    tables = {name: raw.table(name) for name in
+              ("customers_dataset", "orders_dataset", "order_items_dataset", "products_dataset", "sellers_dataset")}
+    tables.update(models)
+    return run_data_tests(tables)
+
+
+def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans.quality import run_quarantine
+
+    return run_quarantine(load_raw(spark, data_dir))

@@ -89,14 +89,20 @@ def distributed_ntile(df: DataFrame, order_by: Sequence[str | Column], n: int, o
 
 def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[str | Column]]], n: int, *,
                  single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-                 rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+                 rows_per_partition: int = ROWS_PER_PARTITION,
+                 row_bound: int | None = None) -> DataFrame:
     """Add one ``ntile(n)`` column per ``(out, order_by)`` spec.
 
-    Counts the input once. Up to ``single_task_max_rows`` rows, Spark's own
-    window runs in one bounded task; above it each n-tile is computed with
-    ``distributed_ntile``.
+    Up to ``single_task_max_rows`` rows, Spark's own window runs in one
+    bounded task; above it each n-tile is computed with ``distributed_ntile``.
+    ``row_bound`` is a proven upper bound on the input's rows (for example the
+    row count of the table the input is grouped from); when it is small enough
+    the input is not counted at all.
     """
-    total = df.count()
+    if row_bound is not None and row_bound <= single_task_max_rows:
+        total = row_bound
+    else:
+        total = df.count()
     if total <= single_task_max_rows:
         out = df
         for name, order_by in specs:
@@ -104,7 +110,7 @@ def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[str | Column
         return out
     out = df
     for name, order_by in specs:
-        out = distributed_ntile(out, order_by, n, name, rows_per_partition=rows_per_partition, total_rows=total)
+        out = distributed_ntile(out, order_by, n, name, rows_per_partition=rows_per_partition)
     return out
 
 

@@ -162,13 +162,15 @@ def customer_order_measures(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF)
     )
 
 
-def rfm_scores(measures: DataFrame, *, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+def rfm_scores(measures: DataFrame, *, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+               people_bound: int | None = None) -> DataFrame:
     """Recency, frequency and monetary quintiles with segment and tier.
 
     People with positive delivered revenue are ranked ascending on each metric,
     ties broken by person id, and cut into five buckets whose sizes differ by
     at most one, larger buckets first (SQL ``ntile(5)``). Recency scores
-    ``6 - bucket`` so that recent buyers score high.
+    ``6 - bucket`` so that recent buyers score high. ``people_bound`` is an
+    upper bound on the number of people (the buyer-row count will do).
     """
     base = measures.where(F.col("customer_unique_id").isNotNull() & (F.col("total_revenue") > 0)).select(
         "customer_unique_id",
@@ -185,6 +187,7 @@ def rfm_scores(measures: DataFrame, *, single_task_max_rows: int = SINGLE_TASK_M
         ],
         5,
         single_task_max_rows=single_task_max_rows,
+        row_bound=people_bound,
     )
     r, f, m = (6 - F.col("_r")).cast("long"), F.col("_f"), F.col("_m")
     scored = tiles.select(

@@ -5,6 +5,7 @@ row. Rows that share an export's natural key are exact copies, so the models
 deduplicate on the key (``dropDuplicates(keys)``): the shuffle is hashed on
 the key alone, and the map-side partial aggregate collapses copies before they
 cross the network, so even one row repeated a billion times stays cheap.
+Exports whose rows are guaranteed never to repeat skip that shuffle.
 """
 
 from __future__ import annotations
@@ -17,8 +18,21 @@ from agora.functions.rules import has_text, payment_label, sentiment
 from agora.sources.schemas import KEYS
 
 
-def distinct_rows(df: DataFrame, table: str) -> DataFrame:
-    """One row per distinct raw row of ``table``, deduplicated on its key."""
+# Exports whose rows never repeat (their key, or their whole row, is unique by
+# the source's guarantee); staging them needs no deduplication shuffle.
+NEVER_REPEATED = frozenset(
+    {"customers_dataset", "products_dataset", "sellers_dataset", "category_translation", "order_reviews_dataset"}
+)
+
+
+def distinct_rows(df: DataFrame, table: str, *, trust_uniqueness: bool = True) -> DataFrame:
+    """One row per distinct raw row of ``table``, deduplicated on its key.
+
+    Tables guaranteed free of repeated rows pass through unchanged unless
+    ``trust_uniqueness`` is false.
+    """
+    if trust_uniqueness and table in NEVER_REPEATED:
+        return df
     return df.dropDuplicates(list(KEYS[table]))
 
 

@@ -93,12 +93,17 @@ class Warehouse:
     def int_customer_orders(self) -> DataFrame:
         return I.customer_order_measures(self.order_enriched, self.as_of)
 
+    @cached_property
+    def people_bound(self) -> int:
+        """Upper bound on distinct people: the buyer-row count (a column-less scan)."""
+        return self.raw.customers.count()
+
     @cached_property
     def int_rfm_scores(self) -> DataFrame:
         kwargs = {}
         if self.single_task_max_rows is not None:
             kwargs["single_task_max_rows"] = self.single_task_max_rows
-        return I.rfm_scores(self.int_customer_orders, **kwargs)
+        return I.rfm_scores(self.int_customer_orders, people_bound=self.people_bound, **kwargs)
 
     @cached_property
     def int_product_performance(self) -> DataFrame:
@@ -213,6 +218,21 @@ def publish(wh: Warehouse, *, mode: str = "table", layers: tuple[str, ...] = ("s
     return spark.createDataFrame(rows, "layer string, model_name string, row_count long")
 
 
+def materialize_models(wh: Warehouse, names: tuple[str, ...], database: str = "build") -> dict[str, DataFrame]:
+    """Write the named models (in dependency order) as tables and return them as read back.
+
+    Each model is computed once; models built later read the saved tables of
+    the ones before them.
+    """
+    spark = wh.spark
+    out = {}
+    for name in names:
+        save_table(wh.model(name), database, name)
+        out[name] = spark.table(f"{database}.{name}")
+        wh.__dict__[name] = out[name]
+    return out
+
+
 def model_row_counts(wh: Warehouse) -> DataFrame:
     """``layer, model_name, row_count`` for every model, counted in one job per model."""
     counts = []
