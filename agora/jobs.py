@@ -347,3 +347,46 @@ def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from agora.plans.quality import run_quarantine
 
     return run_quarantine(load_raw(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Pairs, similarity and graphs
+# --------------------------------------------------------------------------- #
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.near_duplicate_reviews(load_raw(spark, data_dir).order_reviews)
+
+
+def product_co_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.product_co_purchase(_wh(spark, data_dir).fct_order_items)
+
+
+def seller_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return A.seller_network_components(wh.raw.sellers, wh.fct_order_items)
+
+
+# --------------------------------------------------------------------------- #
+# Predictive models
+# --------------------------------------------------------------------------- #
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import models
+
+    return models.churn_scores(load_raw(spark, data_dir))
+
+
+def clv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import models
+
+    return models.clv_prediction(load_raw(spark, data_dir))
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import models
+
+    return models.rfm_kmeans_segments(_wh(spark, data_dir).int_rfm_scores)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import models
+
+    return models.product_recommendations(_wh(spark, data_dir).fct_order_items)

@@ -51,11 +51,13 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def distributed_ntile(df: DataFrame, order_by: Sequence[str | Column], n: int, out: str, *,
-                      rows_per_partition: int = ROWS_PER_PARTITION, total_rows: int | None = None) -> DataFrame:
-    """Exact ``ntile(n)`` over ``order_by`` without a single-partition exchange.
+def distributed_row_number(df: DataFrame, order_by: Sequence[str | Column], out: str = "row_index", *,
+                           rows_per_partition: int = ROWS_PER_PARTITION,
+                           total_rows: int | None = None) -> tuple[DataFrame, int]:
+    """Zero-based global position of each row in ``order_by`` order, without a single-partition exchange.
 
-    ``order_by`` must end with a column that is unique per row. Requires a
+    ``order_by`` must end with a column that is unique per row. Returns the
+    DataFrame with ``out`` added and the total row count. Requires a
     checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
@@ -79,12 +81,19 @@ def distributed_ntile(df: DataFrame, order_by: Sequence[str | Column], n: int, o
     for row in sorted(counts, key=lambda r: r["_pid"]):
         offsets.append((int(row["_pid"]), running))
         running += int(row["_n"])
-    total = running
     # One row per partition: a bounded table, safe to broadcast.
     offsets_df = F.broadcast(spark.createDataFrame(offsets, "_pid long, _offset long"))
     ranked = ranged.join(offsets_df, F.shiftright(ranged["_pos"], _POS_BITS) == offsets_df["_pid"], "inner")
-    rank0 = F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))
-    return ranked.withColumn(out, ntile_from_rank(rank0, F.lit(total), n)).drop("_pos", "_pid", "_offset")
+    position = F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(_POS_MASK))
+    return ranked.withColumn(out, position).drop("_pos", "_pid", "_offset"), running
+
+
+def distributed_ntile(df: DataFrame, order_by: Sequence[str | Column], n: int, out: str, *,
+                      rows_per_partition: int = ROWS_PER_PARTITION, total_rows: int | None = None) -> DataFrame:
+    """Exact ``ntile(n)`` over ``order_by`` without a single-partition exchange."""
+    ranked, total = distributed_row_number(df, order_by, "_rank0", rows_per_partition=rows_per_partition,
+                                           total_rows=total_rows)
+    return ranked.withColumn(out, ntile_from_rank(F.col("_rank0"), F.lit(total), n)).drop("_rank0")
 
 
 def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[str | Column]]], n: int, *,
