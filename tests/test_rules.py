@@ -70,4 +70,4 @@ def test_rounding_is_exact_for_doubles(spark):
     from agora.functions.columns import sum_money
 
     df = spark.createDataFrame([(0.1,)] * 10 + [(0.2,), (0.7,)], "x double").repartition(3)
-    assert df.agg(sum_money("x")).first()[0] == 2.0
+    assert df.agg(sum_money("x")).first()[0] == 1.9
