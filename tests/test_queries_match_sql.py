@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from agora import jobs
 from agora.plans import duckdb_sql as SQL
 from tests.compare import assert_same_rows
+from tests.conftest import duckdb_over
 
 CASES = {
     "stg_orders": (jobs.stg_orders, SQL.STG_ORDERS),
@@ -71,3 +74,22 @@ CASES = {
 def test_query_matches_sql(name, spark, sf001, duck001):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), duck001, sql)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(sf001):
+    return os.path.join(os.path.dirname(sf001), "odd")
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    con = duckdb_over(odd_dir)
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
+    """The same comparison on the copy with NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd_dir), duck_odd, sql)
