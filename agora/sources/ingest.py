@@ -70,3 +70,25 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, checkpoint_root: str
         counts.append((name, loaded.count()))
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
+
+
+def ingest_csv(spark: SparkSession, csv_dir: str, *, database: str = "raw",
+               tables: Sequence[str] = tuple(TABLES), null_value: str = "") -> DataFrame:
+    """Load ``<csv_dir>/<table>.csv`` (a file or a folder of parts) into ``<database>.<table>``.
+
+    Headers must equal the declared column names; values are parsed with the
+    declared types (zip prefixes stay text with their leading zeros, quoted
+    line breaks and doubled quotes inside reviews are kept; ``null_value`` is
+    the text standing for NULL). Earlier loads are replaced. Returns
+    ``table_name, row_count``.
+    """
+    from agora.sources.raw import read_csv_table
+
+    frames = {name: read_csv_table(spark, os.path.join(csv_dir, f"{name}.csv"), name, null_value)
+              for name in tables}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    counts = []
+    for name, df in frames.items():
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        counts.append((name, spark.table(f"{database}.{name}").count()))
+    return spark.createDataFrame(counts, "table_name string, row_count long")

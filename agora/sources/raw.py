@@ -62,15 +62,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), TABLES[name], name)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, null_value: str = "") -> DataFrame:
     """Read one CSV export (header row, RFC 4180 quoting) with its declared schema.
 
     Review messages contain quoted line breaks and doubled quotes, so the reader
     runs in multi-line mode with ``"`` as the escape character. Zip prefixes are
-    declared as strings, which keeps their leading zeros.
+    declared as strings, which keeps their leading zeros. ``null_value`` is the
+    text that stands for NULL (by default an empty field).
     """
     schema = TABLES[name]
-    header = spark.read.option("header", True).csv(path).columns
+    header = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
+    header = [h.lstrip("\ufeff") for h in header]
     if header != schema.fieldNames():
         raise SchemaMismatch(f"{name}: header {header} differs from declared {schema.fieldNames()}")
     return (
@@ -79,6 +81,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("nullValue", null_value)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
