@@ -323,14 +323,15 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from agora.plans.warehouse import publish
 
-    return publish(_wh(spark, data_dir), mode="table")
+    # A private warehouse: publishing swaps the saved tables into it.
+    return publish(Warehouse(load_raw(spark, data_dir)), mode="table")
 
 
 def data_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from agora.plans.quality import run_data_tests
     from agora.plans.warehouse import materialize_models
 
-    wh = _wh(spark, data_dir)
+    wh = Warehouse(load_raw(spark, data_dir))
     models = materialize_models(
         wh,
         ("int_customer_orders", "int_rfm_scores", "int_product_performance", "int_seller_performance",

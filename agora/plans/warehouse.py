@@ -175,8 +175,33 @@ class Warehouse:
         return getattr(self, name)
 
 
+_PLANS: dict[tuple[int, str], Warehouse] = {}
+
+
 def warehouse(spark: SparkSession, data_dir: str, **kwargs) -> Warehouse:
-    return Warehouse(load_raw(spark, data_dir), **kwargs)
+    """The warehouse over the exports in ``data_dir``.
+
+    Without options, the model plans are built once per session and folder
+    and reused by later calls: building a plan costs thousands of JVM calls,
+    while every action still reads the exports afresh. The folder's files are
+    listed when a plan first reads them; call ``forget_warehouse`` after the
+    folder's contents change.
+    """
+    if kwargs:
+        return Warehouse(load_raw(spark, data_dir), **kwargs)
+    key = (id(spark._jsparkSession), data_dir)
+    wh = _PLANS.get(key)
+    if wh is None or wh.spark._jsparkSession is not spark._jsparkSession:
+        wh = _PLANS[key] = Warehouse(load_raw(spark, data_dir))
+    return wh
+
+
+def forget_warehouse(spark: SparkSession | None = None, data_dir: str | None = None) -> None:
+    """Drop remembered plans (all of them, or those of one session and folder)."""
+    if spark is None:
+        _PLANS.clear()
+    else:
+        _PLANS.pop((id(spark._jsparkSession), data_dir), None)
 
 
 def save_table(df: DataFrame, database: str, name: str) -> str:

@@ -30,7 +30,7 @@ def ingest_raw(spark: SparkSession, data_dir: str, *, database: str = "raw",
     Returns ``table_name, row_count`` (rows written, read back from the table).
     A missing file or a column mismatch raises before anything is replaced.
     """
-    frames = {name: read_table(spark, data_dir, name) for name in tables}
+    frames = {name: read_table(spark, data_dir, name, verify=True) for name in tables}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts = []
     for name, df in frames.items():

@@ -51,15 +51,20 @@ def conform(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool = False) -> DataFrame:
     """Read one export from ``<data_dir>/<name>.parquet`` with its declared schema.
 
-    A missing file or a column mismatch raises instead of yielding an empty table.
+    The declared schema is handed to the reader, so no file footer is read to
+    infer it. With ``verify`` the file's own schema is inferred and compared
+    first, and a column mismatch raises; a missing file always raises instead
+    of yielding an empty table.
     """
     path = table_path(data_dir, name)
     if not os.path.exists(path) and "://" not in path:
         raise FileNotFoundError(path)
-    return conform(spark.read.parquet(path), TABLES[name], name)
+    if verify:
+        return conform(spark.read.parquet(path), TABLES[name], name)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, null_value: str = "") -> DataFrame:
