@@ -52,6 +52,22 @@ PERFORMANCE_TIERS = ("Top Seller", "High Performer", "Medium Performer", "Low Pe
 REVIEW_TIERS = ("Excellent", "Good", "Average", "Poor", "No Reviews")
 
 
+# Every label payment_label can produce, in binary string order.
+PAYMENT_LABELS_SORTED = tuple(sorted(set(PAYMENT_LABELS.values()) | {"Other"}))
+
+
+def greatest_payment_label(label: str | Column) -> Column:
+    """Aggregate: the greatest payment label in binary string order.
+
+    Labels are aggregated as their position in the sorted label list, so the
+    maximum is an integer aggregate (hash-based, combined on the map side)
+    rather than a string maximum, which forces a sort-based aggregate.
+    """
+    ordered = F.array(*[F.lit(x) for x in PAYMENT_LABELS_SORTED])
+    position = F.max(F.array_position(ordered, col(label)))
+    return F.when(position > 0, F.element_at(ordered, position.cast("int")))
+
+
 def payment_label(payment_type: str | Column) -> Column:
     c = col(payment_type)
     expr = F

@@ -220,8 +220,7 @@ def _snapshot(spark: SparkSession, data_dir: str, as_of: dt.date) -> Warehouse:
 def segment_transitions(spark: SparkSession, data_dir: str, before: dt.date = dt.date(2018, 2, 28),
                         after: dt.date = DEFAULT_AS_OF) -> DataFrame:
     early, late = _snapshot(spark, data_dir, before), _snapshot(spark, data_dir, after)
-    people = late.int_customer_orders.where(F.col("customer_unique_id").isNotNull()).select("customer_unique_id")
-    return R.segment_transitions(early.int_rfm_scores, late.int_rfm_scores, people)
+    return R.segment_transitions(early.customer_scores, late.customer_scores)
 
 
 # --------------------------------------------------------------------------- #

@@ -97,13 +97,16 @@ def distributed_ntile(df: DataFrame, order_by: Sequence[str | Column], n: int, o
 
 
 def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[str | Column]]], n: int, *,
+                 where: Column | None = None,
                  single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
                  rows_per_partition: int = ROWS_PER_PARTITION,
                  row_bound: int | None = None) -> DataFrame:
     """Add one ``ntile(n)`` column per ``(out, order_by)`` spec.
 
-    Up to ``single_task_max_rows`` rows, Spark's own window runs in one
-    bounded task; above it each n-tile is computed with ``distributed_ntile``.
+    With ``where``, tiles are computed over the rows meeting it and are NULL
+    elsewhere, so one plan serves both the ranked subset and the rest.
+    Up to ``single_task_max_rows`` rows, Spark's own window runs in one bounded
+    task; above it each n-tile is computed with ``distributed_ntile``.
     ``row_bound`` is a proven upper bound on the input's rows (for example the
     row count of the table the input is grouped from); when it is small enough
     the input is not counted at all.
@@ -111,16 +114,23 @@ def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[str | Column
     if row_bound is not None and row_bound <= single_task_max_rows:
         total = row_bound
     else:
-        total = df.count()
+        total = (df if where is None else df.where(where)).count()
     if total <= single_task_max_rows:
         out = df
+        flag = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
         for name, order_by in specs:
-            out = out.withColumn(name, F.ntile(n).over(Window.orderBy(*_order_cols(order_by))).cast("long"))
+            w = Window.partitionBy(flag).orderBy(*_order_cols(order_by))
+            out = out.withColumn(name, F.when(flag, F.ntile(n).over(w)).cast("long"))
         return out
-    out = df
+    ranked = df if where is None else df.where(where)
     for name, order_by in specs:
-        out = distributed_ntile(out, order_by, n, name, rows_per_partition=rows_per_partition)
-    return out
+        ranked = distributed_ntile(ranked, order_by, n, name, rows_per_partition=rows_per_partition)
+    if where is None:
+        return ranked
+    rest = df.where(~F.coalesce(where, F.lit(False)))
+    for name, _ in specs:
+        rest = rest.withColumn(name, F.lit(None).cast("long"))
+    return ranked.unionByName(rest)
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

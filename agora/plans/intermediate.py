@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from agora.functions.columns import calendar_days, cents, mean_money, money, pct_half_up, ratio, sum_money
 from agora.functions.rules import (
     customer_tier,
+    greatest_payment_label,
     performance_tier,
     review_tier,
     rfm_segment,
@@ -56,7 +57,7 @@ def order_payment_totals(payments: DataFrame) -> DataFrame:
         sum_money("payment_value").alias("total_paid"),
         F.count(F.lit(1)).alias("payment_count"),
         F.max("payment_installments").alias("max_installments"),
-        F.max("payment_type_clean").alias("primary_payment_type"),
+        greatest_payment_label("payment_type_clean").alias("primary_payment_type"),
     )
 
 
@@ -162,54 +163,58 @@ def customer_order_measures(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF)
     )
 
 
-def rfm_scores(measures: DataFrame, *, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-               people_bound: int | None = None) -> DataFrame:
-    """Recency, frequency and monetary quintiles with segment and tier.
+RFM_COLUMNS = ("recency_score", "frequency_score", "monetary_score", "rfm_score", "rfm_string", "customer_segment",
+               "customer_tier")
+
+
+def score_customers(measures: DataFrame, *, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+                    people_bound: int | None = None) -> DataFrame:
+    """The customer measures with RFM scores, segment and tier attached (NULL when unscored).
 
     People with positive delivered revenue are ranked ascending on each metric,
     ties broken by person id, and cut into five buckets whose sizes differ by
     at most one, larger buckets first (SQL ``ntile(5)``). Recency scores
     ``6 - bucket`` so that recent buyers score high. ``people_bound`` is an
     upper bound on the number of people (the buyer-row count will do).
+    Scoring the full measures table keeps a single plan for both the scored
+    people and the rest, so the measures are computed once.
     """
-    base = measures.where(F.col("customer_unique_id").isNotNull() & (F.col("total_revenue") > 0)).select(
-        "customer_unique_id",
-        F.col("days_since_last_order").alias("recency_days"),
-        F.col("total_orders").alias("frequency"),
-        F.col("total_revenue").alias("monetary_value"),
-    )
+    scored = F.col("customer_unique_id").isNotNull() & (F.col("total_revenue") > 0)
     tiles = exact_ntiles(
-        base,
+        measures,
         [
-            ("_r", ["recency_days", "customer_unique_id"]),
-            ("_f", ["frequency", "customer_unique_id"]),
-            ("_m", ["monetary_value", "customer_unique_id"]),
+            ("_r", ["days_since_last_order", "customer_unique_id"]),
+            ("_f", ["total_orders", "customer_unique_id"]),
+            ("_m", ["total_revenue", "customer_unique_id"]),
         ],
         5,
+        where=scored,
         single_task_max_rows=single_task_max_rows,
         row_bound=people_bound,
     )
     r, f, m = (6 - F.col("_r")).cast("long"), F.col("_f"), F.col("_m")
-    scored = tiles.select(
-        "customer_unique_id",
-        "recency_days",
-        "frequency",
-        "monetary_value",
+    total = r + f + m
+    is_scored = F.col("_r").isNotNull()
+    return tiles.select(
+        *measures.columns,
         r.alias("recency_score"),
         f.alias("frequency_score"),
         m.alias("monetary_score"),
-    )
-    total = F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")
-    return scored.select(
-        "*",
         total.alias("rfm_score"),
-        F.concat(
-            F.col("recency_score").cast("string"),
-            F.col("frequency_score").cast("string"),
-            F.col("monetary_score").cast("string"),
-        ).alias("rfm_string"),
-        rfm_segment("recency_score", "frequency_score", "monetary_score").alias("customer_segment"),
-        customer_tier(total).alias("customer_tier"),
+        F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm_string"),
+        F.when(is_scored, rfm_segment(r, f, m)).alias("customer_segment"),
+        F.when(is_scored, customer_tier(total)).alias("customer_tier"),
+    )
+
+
+def rfm_scores(scores: DataFrame) -> DataFrame:
+    """The scored people of ``score_customers`` in the RFM model's shape."""
+    return scores.where(F.col("recency_score").isNotNull()).select(
+        "customer_unique_id",
+        F.col("days_since_last_order").alias("recency_days"),
+        F.col("total_orders").alias("frequency"),
+        F.col("total_revenue").alias("monetary_value"),
+        *RFM_COLUMNS,
     )
 
 

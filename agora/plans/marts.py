@@ -113,25 +113,15 @@ def fct_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
     )
 
 
-def dim_customers(representative: DataFrame, measures: DataFrame, rfm: DataFrame,
-                  built_at: dt.datetime | None = None) -> DataFrame:
+def dim_customers(representative: DataFrame, scores: DataFrame, built_at: dt.datetime | None = None) -> DataFrame:
     """One row per person: representative address, lifetime measures, RFM and flags.
 
-    Measures are NULL for people without an order and RFM columns are NULL for
-    people without positive delivered revenue; the three flags are never NULL.
+    ``scores`` is the customer measures with RFM attached. Measures are NULL
+    for people without an order and RFM columns are NULL for people without
+    positive delivered revenue; the three flags are never NULL.
     """
-    m = measures.where(F.col("customer_unique_id").isNotNull()).drop("customer_state")
-    r = rfm.select(
-        "customer_unique_id",
-        "recency_score",
-        "frequency_score",
-        "monetary_score",
-        "rfm_score",
-        "rfm_string",
-        "customer_segment",
-        "customer_tier",
-    )
-    c = representative.join(m, "customer_unique_id", "left").join(r, "customer_unique_id", "left")
+    m = scores.where(F.col("customer_unique_id").isNotNull()).drop("customer_state")
+    c = representative.join(m, "customer_unique_id", "left")
     false = F.lit(False)
     return c.select(
         F.col("customer_unique_id").alias("customer_key"),

@@ -376,13 +376,18 @@ def cohort_retention(fct_orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_transitions(before: DataFrame, after: DataFrame, people: DataFrame) -> DataFrame:
-    """Counts of people per (segment before, segment after); NULL means unscored."""
-    b = before.select("customer_unique_id", F.col("customer_segment").alias("segment_before"))
-    a = after.select("customer_unique_id", F.col("customer_segment").alias("segment_after"))
+def segment_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Counts of people per (segment before, segment after); NULL means unscored.
+
+    ``before`` and ``after`` are scored customer measures of two snapshots;
+    the people are those known in the later one.
+    """
+    b = before.where(F.col("customer_unique_id").isNotNull()).select(
+        "customer_unique_id", F.col("customer_segment").alias("segment_before"))
+    a = after.where(F.col("customer_unique_id").isNotNull()).select(
+        "customer_unique_id", F.col("customer_segment").alias("segment_after"))
     return (
-        people.join(b, "customer_unique_id", "left")
-        .join(a, "customer_unique_id", "left")
+        a.join(b, "customer_unique_id", "left")
         .groupBy("segment_before", "segment_after")
         .agg(F.count(F.lit(1)).alias("customer_count"))
     )

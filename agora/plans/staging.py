@@ -1,11 +1,11 @@
 """Staging models: rename, derive and deduplicate each raw export.
 
 Every staging model except ``stg_geolocation`` has one row per distinct raw
-row. Rows that share an export's natural key are exact copies, so the models
-deduplicate on the key (``dropDuplicates(keys)``): the shuffle is hashed on
-the key alone, and the map-side partial aggregate collapses copies before they
-cross the network, so even one row repeated a billion times stays cheap.
-Exports whose rows are guaranteed never to repeat skip that shuffle.
+row. Deduplication is a whole-row ``distinct()``: a hash aggregate whose
+map-side partial step collapses copies before they cross the network, so even
+one row repeated a billion times stays cheap. (Rows sharing a natural key are
+exact copies, so this also leaves one row per key.) Exports whose rows are
+guaranteed never to repeat skip that shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from agora.functions.columns import calendar_days, cents, money
 from agora.functions.rules import has_text, payment_label, sentiment
-from agora.sources.schemas import KEYS
 
 
 # Exports whose rows never repeat (their key, or their whole row, is unique by
@@ -26,14 +25,14 @@ NEVER_REPEATED = frozenset(
 
 
 def distinct_rows(df: DataFrame, table: str, *, trust_uniqueness: bool = True) -> DataFrame:
-    """One row per distinct raw row of ``table``, deduplicated on its key.
+    """One row per distinct raw row of ``table``.
 
     Tables guaranteed free of repeated rows pass through unchanged unless
     ``trust_uniqueness`` is false.
     """
     if trust_uniqueness and table in NEVER_REPEATED:
         return df
-    return df.dropDuplicates(list(KEYS[table]))
+    return df.distinct()
 
 
 def stg_customers(customers: DataFrame) -> DataFrame:

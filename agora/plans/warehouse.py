@@ -99,11 +99,16 @@ class Warehouse:
         return self.raw.customers.count()
 
     @cached_property
-    def int_rfm_scores(self) -> DataFrame:
+    def customer_scores(self) -> DataFrame:
+        """Customer measures with RFM columns attached (NULL for unscored people)."""
         kwargs = {}
         if self.single_task_max_rows is not None:
             kwargs["single_task_max_rows"] = self.single_task_max_rows
-        return I.rfm_scores(self.int_customer_orders, people_bound=self.people_bound, **kwargs)
+        return I.score_customers(self.int_customer_orders, people_bound=self.people_bound, **kwargs)
+
+    @cached_property
+    def int_rfm_scores(self) -> DataFrame:
+        return I.rfm_scores(self.customer_scores)
 
     @cached_property
     def int_product_performance(self) -> DataFrame:
@@ -120,12 +125,7 @@ class Warehouse:
     # marts --------------------------------------------------------------- #
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return M.dim_customers(
-            I.representative_customer(self.stg_customers),
-            self.int_customer_orders,
-            self.int_rfm_scores,
-            self.built_at,
-        )
+        return M.dim_customers(I.representative_customer(self.stg_customers), self.customer_scores, self.built_at)
 
     @cached_property
     def dim_products(self) -> DataFrame:
