@@ -326,21 +326,38 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(Warehouse(load_raw(spark, data_dir)), mode="table")
 
 
-def data_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+TESTED_MODELS = ("int_customer_orders", "int_rfm_scores", "int_product_performance", "int_seller_performance",
+                 "dim_customers", "dim_products", "dim_sellers", "fct_orders", "fct_order_items")
+TESTED_RAW = ("customers_dataset", "orders_dataset", "order_items_dataset", "products_dataset", "sellers_dataset")
+
+
+def _run_declared_tests(spark: SparkSession, data_dir: str, store_database: str | None) -> DataFrame:
+    """The 70 declared tests over the raw tables and the nine models.
+
+    The models are persisted (memory, then disk) while the tests run, so each
+    is computed once however many tests read it, and released afterwards.
+    """
+    from pyspark import StorageLevel
+
     from agora.plans.quality import run_data_tests
-    from agora.plans.warehouse import materialize_models
 
     wh = Warehouse(load_raw(spark, data_dir))
-    models = materialize_models(
-        wh,
-        ("int_customer_orders", "int_rfm_scores", "int_product_performance", "int_seller_performance",
-         "dim_customers", "dim_products", "dim_sellers", "fct_orders", "fct_order_items"),
-    )
-    raw = wh.raw
-    tables = {name: raw.table(name) for name in
-              ("customers_dataset", "orders_dataset", "order_items_dataset", "products_dataset", "sellers_dataset")}
-    tables.update(models)
-    return run_data_tests(tables)
+    models = {}
+    for name in TESTED_MODELS:
+        # Materialize in dependency order: later models find the earlier ones in the cache.
+        models[name] = wh.model(name).persist(StorageLevel.MEMORY_AND_DISK)
+        models[name].count()
+    try:
+        tables = {name: wh.raw.table(name) for name in TESTED_RAW}
+        tables.update(models)
+        return run_data_tests(tables, store_database=store_database)
+    finally:
+        for df in models.values():
+            df.unpersist()
+
+
+def data_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_declared_tests(spark, data_dir, "test_results")
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,3 +407,85 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from agora.plans import models
 
     return models.product_recommendations(_wh(spark, data_dir).fct_order_items)
+
+
+# --------------------------------------------------------------------------- #
+# Warehouse building blocks, one per model or roll-up
+# --------------------------------------------------------------------------- #
+def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).stg_customers
+
+
+def stg_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).stg_sellers
+
+
+def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).stg_order_items
+
+
+def stg_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).stg_order_payments
+
+
+def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).stg_products
+
+
+def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).order_item_totals
+
+
+def order_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).order_payment_totals
+
+
+def latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).latest_review
+
+
+def delivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import intermediate as I
+
+    wh = _wh(spark, data_dir)
+    return I.delivered_items(wh.stg_order_items, wh.stg_orders)
+
+
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import intermediate as I
+
+    wh = _wh(spark, data_dir)
+    return I.product_sales(I.delivered_items(wh.stg_order_items, wh.stg_orders))
+
+
+def seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import intermediate as I
+
+    wh = _wh(spark, data_dir)
+    return I.seller_sales(I.delivered_items(wh.stg_order_items, wh.stg_orders))
+
+
+def int_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).int_product_performance
+
+
+def int_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).int_seller_performance
+
+
+def representative_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import intermediate as I
+
+    return I.representative_customer(_wh(spark, data_dir).stg_customers)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 70 declared tests evaluated without storing failing rows (one result row per test)."""
+    return _run_declared_tests(spark, data_dir, None)
+
+
+def publish_models_as_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 17 models registered as temporary views ``<layer>_<model>``, with row counts."""
+    from agora.plans.warehouse import publish
+
+    return publish(Warehouse(load_raw(spark, data_dir)), mode="view")

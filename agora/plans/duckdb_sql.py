@@ -709,3 +709,20 @@ def _table_census() -> str:
 TABLE_CENSUS = _table_census()
 TOTAL_ROWS = f"SELECT count(*) AS table_count, sum(row_count) AS total_rows FROM (\n{TABLE_CENSUS}\n)"
 TABLE_PREVIEW = "SELECT * FROM orders_dataset ORDER BY order_id LIMIT 10"
+
+# --------------------------------------------------------------------------- #
+# Warehouse building blocks
+# --------------------------------------------------------------------------- #
+STG_CUSTOMERS = _with(("stg_customers",), "SELECT * FROM stg_customers")
+STG_SELLERS = _with(("stg_sellers",), "SELECT * FROM stg_sellers")
+STG_ORDER_ITEMS = _with(("stg_items",), "SELECT * FROM stg_items")
+STG_ORDER_PAYMENTS = _with(("stg_payments",), "SELECT * FROM stg_payments")
+STG_PRODUCTS = _with(("stg_products",), "SELECT * FROM stg_products")
+ORDER_ITEM_TOTALS = _with(("stg_items", "item_totals"), "SELECT * FROM item_totals")
+ORDER_PAYMENT_TOTALS = _with(("stg_payments", "pay_totals"), "SELECT * FROM pay_totals")
+LATEST_REVIEW = _with(("stg_reviews", "latest_review"), "SELECT * FROM latest_review")
+REPRESENTATIVE_CUSTOMER = _with(("stg_customers",), """
+SELECT customer_unique_id, city, state, zip_code_prefix FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY customer_id DESC) AS rn
+    FROM stg_customers WHERE customer_unique_id IS NOT NULL) WHERE rn = 1
+""")

@@ -67,6 +67,15 @@ CASES = {
     "table_census": (jobs.table_census, SQL.TABLE_CENSUS),
     "total_rows": (jobs.total_rows, SQL.TOTAL_ROWS),
     "table_preview": (jobs.table_preview, SQL.TABLE_PREVIEW),
+    "stg_customers": (jobs.stg_customers, SQL.STG_CUSTOMERS),
+    "stg_sellers": (jobs.stg_sellers, SQL.STG_SELLERS),
+    "stg_order_items": (jobs.stg_order_items, SQL.STG_ORDER_ITEMS),
+    "stg_order_payments": (jobs.stg_order_payments, SQL.STG_ORDER_PAYMENTS),
+    "stg_products": (jobs.stg_products, SQL.STG_PRODUCTS),
+    "order_item_totals": (jobs.order_item_totals, SQL.ORDER_ITEM_TOTALS),
+    "order_payment_totals": (jobs.order_payment_totals, SQL.ORDER_PAYMENT_TOTALS),
+    "latest_review": (jobs.latest_review, SQL.LATEST_REVIEW),
+    "representative_customer": (jobs.representative_customer, SQL.REPRESENTATIVE_CUSTOMER),
 }
 
 
