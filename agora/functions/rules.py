@@ -1,7 +1,7 @@
 """Business rules as column expressions.
 
 Each rule is an ordered ``CASE``: the first matching branch wins. Labels are
-case-sensitive and are part of the warehouse's public contract.
+case-sensitive and are part of the warehouse's published interface.
 """
 
 from __future__ import annotations
