@@ -54,6 +54,29 @@ def _overwrite_sink(path: str):
     return write
 
 
+def _upsert_sink(path: str):
+    """foreachBatch sink for update mode: each batch's changed rows go to a folder of their own.
+
+    A replayed batch rewrites its own folder, so the sink is idempotent; the
+    current value of a key is the row from the latest batch that changed it
+    (``current_values``).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    return write
+
+
+def current_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest row per key across the batch folders of an upsert sink."""
+    from agora.operators.ranking import latest_per_key
+
+    updates = spark.read.parquet(path)
+    values = [c for c in updates.columns if c not in keys and c != "batch"]
+    return latest_per_key(updates, keys, order=["batch"], values=values)
+
+
 def latest_complete_result(spark: SparkSession, path: str) -> DataFrame:
     """The result written by the most recent batch of an overwrite sink."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -89,7 +112,8 @@ def dedup_order_stream(spark: SparkSession, source_dir: str, output_dir: str, ch
 def review_sentiment_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str) -> DataFrame:
     """Running review counts per creation day and sentiment; repeated rows count once.
 
-    No row is discarded for lateness. Returns the latest complete counts.
+    No row is discarded for lateness. The result has at most three rows per
+    day, so each batch writes it complete. Returns the latest complete counts.
     """
     reviews = _source(spark, source_dir, ORDER_REVIEWS).dropDuplicates(["order_id", "review_id"])
     counts = reviews.groupBy(
@@ -109,6 +133,9 @@ def seller_daily_stream(spark: SparkSession, items_dir: str, orders: DataFrame,
 
     Items join the (static, deduplicated) orders on ``order_id``; items of
     unknown or undelivered orders drop out and repeated item rows count once.
+    The aggregate runs in update mode: each micro-batch writes only the
+    seller-days it changed, so the work per batch follows the batch, not the
+    history.
     """
     delivered = stg_orders(orders).where(F.col("order_status") == "delivered").select(
         "order_id", F.to_date("purchased_at").alias("day"))
@@ -119,11 +146,11 @@ def seller_daily_stream(spark: SparkSession, items_dir: str, orders: DataFrame,
         F.sum(cents("price") + cents("freight_value")).alias("_cents"),
     ).select("seller_id", "day", "items", money("_cents").alias("revenue"))
     _run(
-        per_day.writeStream.outputMode("complete")
+        per_day.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_sink(output_dir))
+        .foreachBatch(_upsert_sink(output_dir))
     )
-    return latest_complete_result(spark, output_dir)
+    return current_values(spark, output_dir, ["seller_id", "day"])
 
 
 def late_order_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
