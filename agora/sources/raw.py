@@ -73,7 +73,9 @@ def read_csv_table(spark: SparkSession, path: str, name: str, null_value: str =
     Review messages contain quoted line breaks and doubled quotes, so the reader
     runs in multi-line mode with ``"`` as the escape character. Zip prefixes are
     declared as strings, which keeps their leading zeros. ``null_value`` is the
-    text that stands for NULL (by default an empty field).
+    text that stands for NULL (by default an empty field). In files whose
+    records end in CR LF, Spark's parser turns CR LF inside quoted values into
+    LF; files with LF record ends keep embedded CR LF intact.
     """
     schema = TABLES[name]
     header = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
