@@ -14,11 +14,14 @@ from agora.sources.schemas import TABLES
 
 
 def copy_exports(src: str) -> str:
+    """A private copy of the exports that a test may alter."""
     target = tempfile.mkdtemp(prefix="exports-")
     for name in TABLES:
-        shutil.copytree(os.path.join(src, f"{name}.parquet"), os.path.join(target, f"{name}.parquet")) \
-            if os.path.isdir(os.path.join(src, f"{name}.parquet")) else \
-            shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
+        source, dest = os.path.join(src, f"{name}.parquet"), os.path.join(target, f"{name}.parquet")
+        if os.path.isdir(source):
+            shutil.copytree(source, dest)
+        else:
+            shutil.copy(source, dest)
     return target
 
 
