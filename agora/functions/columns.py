@@ -15,6 +15,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def cents(c: str | Column) -> Column:
     """Money as whole cents (bigint); NULL stays NULL."""
     return F.round(col(c) * 100).cast("long")

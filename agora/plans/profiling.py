@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.columns import cents, money, month_start, ratio
+from agora.functions.columns import cents, money, month_start, ntz_literal, ratio
 from agora.sources.raw import Raw
 from agora.sources.schemas import TABLES
 
@@ -154,7 +154,7 @@ def date_floor_counts(raw: Raw, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
     """Placeholder dates earlier than ``floor`` per date column, with a grand total."""
     frames = []
     for table, cols in DATE_COLUMNS.items():
-        exprs = {c: F.count(F.when(F.col(c) < F.lit(floor), 1)) for c in cols}
+        exprs = {c: F.count(F.when(F.col(c) < ntz_literal(floor), 1)) for c in cols}
         frames.append(_long_counts(raw.table(table), table, exprs, "n_before"))
     per_column = _union_all(frames)
     total = per_column.agg(F.sum("n_before").cast("long").alias("n_before")).select(
@@ -169,7 +169,7 @@ def date_floor_rows(raw: Raw, floor: dt.datetime = DATE_FLOOR, n: int = 10) -> D
         df = raw.table(table)
         # least() skips NULLs, so the earliest listed date of the row.
         earliest = F.least(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])
-        hits = df.where(earliest < F.lit(floor)).select(
+        hits = df.where(earliest < ntz_literal(floor)).select(
             _row_key(ROW_KEYS[table]).alias("row_key"), earliest.alias("earliest_date"))
         per_key = hits.groupBy("row_key").agg(F.min("earliest_date").alias("earliest_date"))
         frames.append(

@@ -62,3 +62,24 @@ def test_fact_invariants(spark, sf001):
     items_total = known.agg(F.sum(F.round(F.col("total_price") * 100))).first()[0]
     facts_total = wh.fct_order_items.agg(F.sum(F.round(F.col("total_price") * 100))).first()[0]
     assert orders_total == items_total == facts_total
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    names = ["stg_orders", "monthly_trend", "review_answer_lag", "purchase_sessions", "date_floor_counts",
+             "delivery_performance_by_state", "customer_order_measures"]
+
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    def snapshot():
+        return {n: sorted(map(tuple, getattr(jobs, n)(spark, sf001).collect()), key=key) for n in names}
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
