@@ -1,4 +1,4 @@
-"""Ranking operators: exact n-tiles, latest row per key, dense top-k per group.
+"""Ranking operators: exact n-tiles, global row numbers, latest row per key, top-k.
 
 SQL's ``ntile(n) OVER (ORDER BY …)`` has no partition, so Spark runs it in a
 single task. ``exact_ntiles`` keeps that plan only below a checked row count;
@@ -147,9 +147,3 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
 def top_n(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows in a total order (a top-k, planned as TakeOrderedAndProject)."""
     return df.orderBy(*order_by).limit(n)
-
-
-def rank_within(df: DataFrame, partition_by: Sequence[str], value: str, out: str = "rank") -> DataFrame:
-    """``1 + number of rows in the group with a strictly greater value`` (SQL ``rank`` descending)."""
-    w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc())
-    return df.withColumn(out, F.rank().over(w).cast("long"))

@@ -4,9 +4,9 @@
 so a report that needs ``fct_orders`` and ``dim_products`` shares the staging
 plans both depend on. Nothing is computed until an action runs.
 
-``build_warehouse`` publishes every model under its layer (``staging``,
-``intermediate``, ``marts``) as catalog tables or temporary views and reports
-row counts.
+``publish`` writes every model under its layer (``staging``, ``intermediate``,
+``marts``) as catalog tables, or registers temporary views, and reports row
+counts.
 """
 
 from __future__ import annotations
@@ -241,31 +241,3 @@ def publish(wh: Warehouse, *, mode: str = "table", layers: tuple[str, ...] = ("s
                 raise ValueError(f"unknown mode {mode!r}")
             rows.append((layer, name, int(count)))
     return spark.createDataFrame(rows, "layer string, model_name string, row_count long")
-
-
-def materialize_models(wh: Warehouse, names: tuple[str, ...], database: str = "build") -> dict[str, DataFrame]:
-    """Write the named models (in dependency order) as tables and return them as read back.
-
-    Each model is computed once; models built later read the saved tables of
-    the ones before them.
-    """
-    spark = wh.spark
-    out = {}
-    for name in names:
-        save_table(wh.model(name), database, name)
-        out[name] = spark.table(f"{database}.{name}")
-        wh.__dict__[name] = out[name]
-    return out
-
-
-def model_row_counts(wh: Warehouse) -> DataFrame:
-    """``layer, model_name, row_count`` for every model, counted in one job per model."""
-    counts = []
-    for layer, names in Warehouse.MODELS.items():
-        for name in names:
-            counts.append(wh.model(name).select(F.lit(layer).alias("layer"), F.lit(name).alias("model_name"))
-                          .groupBy("layer", "model_name").agg(F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out

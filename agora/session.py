@@ -40,6 +40,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
-
-def warehouse_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir")
