@@ -22,7 +22,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +49,19 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compressed little-endian 32-bit integers, their bytes grouped by significance."""
-    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.compress(planes.tobytes(), 3)
+    """Compressed integers below 2**32: a byte for each, and four more for those from 255 on."""
+    large = values[values >= 255].astype("<u4")
+    planes = np.ascontiguousarray(large.view(np.uint8).reshape(-1, 4).T)
+    return zstandard.compress(b"".join([len(values).to_bytes(8, "little"),
+                                        np.minimum(values, 255).astype(np.uint8).tobytes(), planes.tobytes()]), 3)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<u4")
+    data = np.frombuffer(zstandard.decompress(data), np.uint8)
+    end = 8 + int(data[:8].view("<u8")[0])
+    values = data[8:end].astype("<u4")
+    values[values == 255] = np.ascontiguousarray(data[end:].reshape(4, -1).T).reshape(-1).view("<u4")
+    return values
 
 
 def _pack_words(words: list[str]) -> bytes:
@@ -75,7 +80,7 @@ def _split(batches: Iterator[pa.RecordBatch], schema: pa.Schema, buckets: int,
     for batch in slices(batches, "text", block_bytes):
         numbers: defaultdict[str, int] = defaultdict()
         numbers.default_factory = numbers.__len__
-        texts = [np.fromiter(map(numbers.__getitem__, words_of(text or "")), np.int64)
+        texts = [np.fromiter(map(numbers.__getitem__, words_of(text or "")), np.uint32)
                  for text in batch.column("text").to_pylist()]
         sequence, words = np.concatenate(texts), np.array([*numbers, None], object)[:-1]
         bucket = np.fromiter((zlib.crc32(word.encode()) % buckets for word in words), np.int64, len(words))
@@ -129,14 +134,15 @@ def _assemble(block: pa.Table, schema: pa.Schema) -> pa.Table:
     counts = np.concatenate([_unpack(row["places"]) for row in words] or [np.empty(0, np.int64)]).astype(np.int64)
     ids = np.concatenate([_unpack(row["data"]) for row in words] or [np.empty(0, np.uint32)])
     starts = np.cumsum(counts) - counts
-    word = _unpack(positions["places"])[_unpack(positions["data"])]
-    size = counts[word]
-    ends = np.cumsum(size)
-    out = ids[np.repeat(starts[word] - (ends - size), size) + np.arange(size.sum())].astype("<u4")
-    stops = np.concatenate(([0], ends))[np.cumsum([0, *positions["lengths"]])]
+    places, sequence, documents, at = _unpack(positions["places"]), _unpack(positions["data"]), [], 0
+    for length in positions["lengths"]:
+        word = places[sequence[at : at + length]]
+        size, at = counts[word], at + length
+        ends = np.cumsum(size)
+        total = int(ends[-1]) if length else 0
+        documents.append(ids[np.repeat(starts[word] - ends + size, size) + np.arange(total)].astype("<u4").tobytes())
     return pa.Table.from_arrays(
-        [pa.array(positions["ids"], schema.field(0).type),
-         pa.array([out[a:b].tobytes() for a, b in pairwise(stops)], pa.binary())], schema=schema)
+        [pa.array(positions["ids"], schema.field(0).type), pa.array(documents, pa.binary())], schema=schema)
 
 
 def encode(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", text_col: str = "text",
@@ -180,7 +186,7 @@ def decode(encoded: DataFrame, ranks_path: str, *, id_col: str = "doc_id", ids_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
-        for batch in batches:
+        for batch in slices(batches, ids_col, BLOCK_BYTES):
             texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
                      for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], [id_col, "bytes"])
