@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, language
+from agora.llm import bpe, language, outliers
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.train(docs.where(~held_out))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether it is kept, judged against its language and source."""
+    return outliers.quality_verdicts(table(spark, data_dir, "documents"))
