@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, language, outliers
+from agora.llm import bpe, language, outliers, pii
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and whether it is kept, judged against its language and source."""
     return outliers.quality_verdicts(table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what patterns find, and all spans."""
+    docs = table(spark, data_dir, "documents")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"], span["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+    kinds = F.transform(by_pattern, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.KINDS]
+    return pii.personal_data(docs, pii.train(docs)).select(
+        "doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
