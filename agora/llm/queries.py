@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, language, outliers, pii
+from agora.llm import bpe, language, outliers, pii, warc
+from agora.llm.storage import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +64,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in pii.KINDS]
     return pii.personal_data(docs, pii.train(docs)).select(
         "doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives on the shared storage and read back."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), folder, roll_bytes=16 << 20, shard_bytes=32 << 20)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
