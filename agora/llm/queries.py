@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, language, outliers, pii, warc
+from agora.llm import bpe, decontamination, language, outliers, pii, token_counts, warc
 from agora.llm.storage import new_folder
 
 
@@ -72,3 +72,21 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(table(spark, data_dir, "pages"), folder, roll_bytes=16 << 20, shard_bytes=32 << 20)
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens by source, language and tokenizer: estimates for all documents first, then revised by exact counts."""
+    docs = table(spark, data_dir, "documents")
+    version = "byte_bpe_50k"
+    folder = new_folder(spark, "token-totals")
+    estimates = docs.select("source", "lang", F.lit(version).alias("tokenizer"),
+                            F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / 4).alias("tokens"))
+    token_counts.apply_batch(spark, folder, "estimates", added=estimates)
+    exact = token_counts.count_tokens(docs, {version: ranks_file(f"{version}.tiktoken")})
+    token_counts.apply_batch(spark, folder, "exact-counts", added=exact, removed=estimates)
+    return token_counts.totals(spark, folder)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark question, with the question and how much of it they contain."""
+    return decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
