@@ -52,7 +52,9 @@ def template_words(text_col: str) -> Column:
 
 def _slot_words(text_col: str) -> Column:
     """The words of a text as they stand, one for each word of its template."""
-    return F.filter(_words(F.coalesce(text_col, F.lit(""))), lambda word: word.rlike(r"[\p{L}\p{N}]"))
+    edges = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
+    return F.array_remove(F.transform(_words(F.coalesce(text_col, F.lit(""))),
+                                      lambda word: F.regexp_replace(word, edges, "")), "")
 
 
 def _windows(texts: DataFrame, window: int, stride: int) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, decontamination, language, outliers, pii, token_counts, warc
+from agora.llm import bpe, decontamination, language, outliers, pii, repeats, token_counts, warc
 from agora.llm.storage import new_folder
 
 
@@ -90,3 +90,18 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark question, with the question and how much of it they contain."""
     return decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to passages of 400 bytes that start more than once, and a digest of the rest."""
+    docs = table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    cut = repeats.remove_repeats(docs).select(
+        "doc_id", F.octet_length("kept").alias("left"), F.size("spans").alias("cuts"),
+        F.sha2("kept", 256).alias("cut_sha256"))
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text.cast("binary"), 256).alias("sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
+        F.coalesce("cuts", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
