@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, decontamination, language, outliers, pii, repeats, token_counts, warc
+from agora.llm import bpe, decontamination, language, near_duplicates, outliers, pii, repeats, token_counts, warc
 from agora.llm.storage import new_folder
 
 
@@ -105,3 +105,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
         F.coalesce("cuts", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: at least 85 % of four-word shingles in common."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=4, percent=85)
