@@ -1,16 +1,15 @@
-"""Connected components of a bipartite graph by repeated min-label propagation.
-
-Left nodes carry their own id as the initial label; right nodes take the
-smallest label among their left neighbours, and left nodes take the smallest
-label among their right neighbours (or keep their own). The loop stops when
-no left label changes, so every node ends with the smallest left id of its
-component.
-
-Each round is two joins of the edge list with a one-row-per-node label table
-and two grouped ``min`` aggregates, which combine partially on the map side,
-so a node with millions of edges is no hotter than any other. Labels are cut
-from their lineage with a reliable checkpoint every round, so the plan stays
-small and a lost executor never forces a replay of earlier rounds.
+"""Connected components by smallest labels with pointer jumping.
+
+Every node starts with the smallest id among itself and its neighbours. Each
+round it takes the smallest label around it and then the label of the node its
+label names, so labels travel twice as far each time and the number of rounds
+grows with the logarithm of the longest path. The loop ends when no label
+changes; there is no limit on rounds.
+
+Rounds are joins of the links with a table of one row per node and grouped
+minimums, which combine before the shuffle, so a node with millions of links
+is no hotter than any other. Each round's labels are checkpointed: plans stay
+small and a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -20,11 +19,31 @@ from pyspark.sql import functions as F
 
 from agora.session import checkpoint_dir
 
-MAX_ROUNDS = 100
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``id, label`` for every node of the links (columns ``a``, ``b``); the label is its component's smallest id.
+
+    Links have no direction and may repeat; those with a null end are ignored.
+    """
+    checkpoint_dir(links.sparkSession)
+    one_way = links.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    both = one_way.union(one_way.select("b", "a")).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("label"))
+    labels = labels.select("id", F.least("id", "label").alias("label")).checkpoint()
+    while True:
+        near = (both.join(labels.select(F.col("id").alias("b"), "label"), "b")
+                .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near")))
+        moved = labels.join(near, "id").select("id", F.col("label").alias("old"),
+                                               F.least("label", "near").alias("label"))
+        jumps = moved.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        moved = moved.join(jumps, "label").select("id", F.col("next").alias("label"),
+                                                  (F.col("next") != F.col("old")).alias("changed")).checkpoint()
+        labels = moved.select("id", "label")
+        if moved.where("changed").isEmpty():
+            return labels
 
 
-def bipartite_components(left_nodes: DataFrame, edges: DataFrame, *, max_rounds: int = MAX_ROUNDS) -> tuple[
-        DataFrame, DataFrame]:
+def bipartite_components(left_nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labels for a bipartite graph.
 
     ``left_nodes`` has one column ``left``; ``edges`` has ``left`` and
@@ -33,23 +52,13 @@ def bipartite_components(left_nodes: DataFrame, edges: DataFrame, *, max_rounds:
     the node's component.
     """
     checkpoint_dir(left_nodes.sparkSession)
-    e = edges.select("left", "right").where(F.col("left").isNotNull() & F.col("right").isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    labels = left_nodes.select("left").unionByName(e.select("left")).distinct().withColumn("label", F.col("left"))
-    labels = labels.checkpoint(eager=True)
-    right = None
-    for _ in range(max_rounds):
-        right = e.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        pulled = e.join(right, "right").groupBy("left").agg(F.min("label").alias("_pulled"))
-        updated = labels.join(pulled, "left", "left").select(
-            "left", F.least("label", F.coalesce("_pulled", F.col("label"))).alias("label"),
-            (F.col("_pulled") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    right = e.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-    return labels, right
+    known = edges.select("left", "right").where(F.col("left").isNotNull() & F.col("right").isNotNull())
+    known = known.distinct().checkpoint()
+    # All left neighbours of a right node are one component: link each to the smallest.
+    first = known.groupBy("right").agg(F.min("left").alias("a"))
+    components = connected_components(known.join(first, "right").select("a", F.col("left").alias("b")))
+    nodes = left_nodes.select("left").union(known.select("left")).distinct()
+    left = (nodes.join(components.withColumnRenamed("id", "left"), "left", "left")
+            .select("left", F.coalesce("label", "left").alias("label")).checkpoint())
+    right = known.join(left, "left").groupBy("right").agg(F.min("label").alias("label"))
+    return left, right
