@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.storage import saved
+from agora.llm.storage import saved, small
 
 NUMBER, NAME, UNIT = "0", "1", "2"
 #: Words that are units when they follow a number.
@@ -34,8 +34,6 @@ _RULES = (
     (r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+", NAME),
     (r"[^\p{L}\p{N}\s]+", ""),
 )
-#: Up to this many rows of about 20 bytes are sent to every task; larger tables are joined by shuffle.
-BROADCAST_ROWS = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -66,11 +64,6 @@ def _windows(texts: DataFrame, window: int, stride: int) -> DataFrame:
     return texts.select(*(name for name in texts.columns if name != "words"), F.inline(entries))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Mark a saved table for broadcast if it has few rows."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", window: int = 8, stride: int = 4,
                  least_share: float = 0.5) -> DataFrame:
@@ -94,7 +87,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
         .select("template", "item", F.col("at").alias("item_at"), "slots", F.size("words").alias("item_words")),
         "benchmark-windows")
     texts = docs.select(F.col(id_col).alias("id"), template_words(text_col).alias("words"))
-    hits = saved(_windows(texts, window, stride).join(_small(keys), "template").drop("template"), "benchmark-hits")
+    hits = saved(_windows(texts, window, stride).join(small(keys), "template").drop("template"), "benchmark-hits")
 
     # Matches at the same distance belong to one copy of the item; each copy's slots are checked by themselves.
     copy = ["id", "item", "shift"]
@@ -102,7 +95,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
     slotted = placed.where(F.col("slots") > 0)
     wanted = saved(slotted.select("id").distinct(), "benchmark-slots")
     values = (docs.select(F.col(id_col).alias("id"), template_words(text_col).alias("found_words"),
-                          _slot_words(text_col).alias("values")).join(_small(wanted), "id", "left_semi"))
+                          _slot_words(text_col).alias("values")).join(small(wanted), "id", "left_semi"))
     skipped, first = F.greatest(-F.col("shift"), F.lit(0)), F.greatest(F.col("shift"), F.lit(0))
     pairs = (
         slotted.select(*copy).distinct().join(values, "id").join(items, "item")

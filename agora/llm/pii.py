@@ -214,13 +214,23 @@ def personal_data(docs: DataFrame, field: EntityField, *, id_col: str = "doc_id"
                                   "spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>")
 
 
-def masked(text: str | None, spans: list) -> str | None:
+def masked(text: str, spans: list[dict]) -> str:
     """The text with every span replaced by its kind in brackets; overlapping spans are replaced as one."""
-    if not text or not spans:
-        return text
     parts, end = [], 0
     for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
         if span["start"] >= end:
             parts += [text[end : span["start"]], f"[{span['kind']}]"]
         end = max(end, span["end"])
     return "".join([*parts, text[end:]])
+
+
+def redact(docs: DataFrame, field: EntityField, *, text_col: str = "text") -> DataFrame:
+    """The same rows and columns with personal data in ``text_col`` masked; a null text stays null."""
+    names = docs.columns
+    # The rest of each row travels beside its text as one value.
+    rows = docs.select(F.struct(*(F.col(quoted(name)) for name in names)).alias("row"), F.col(text_col).alias("text"))
+    found = personal_data(rows, field, id_col="row")
+    mask = F.udf(lambda text, spans: masked(text, spans), "string", useArrow=True)
+    text = F.col(f"row.{quoted(text_col)}")
+    clean = F.when(F.size("spans") > 0, mask(text, "spans")).otherwise(text)
+    return found.select(*((clean if name == text_col else F.col(f"row.{quoted(name)}")).alias(name) for name in names))
