@@ -159,12 +159,13 @@ def _next_level(regions: DataFrame, pivots: DataFrame, compared: DataFrame, grou
                 percent: int) -> DataFrame:
     """What is left of the regions once their pivots are compared: boundaries and documents of other groups."""
     named = groups.withColumnRenamed("label", "found")
-    grouped = (regions.join(named, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found"))
+    grouped = (regions.drop("group").join(named, "id", "left")
+               .select("token", "id", "size", F.coalesce("found", "id").alias("group")))
     rest = grouped.join(pivots.select("token", F.col("pivot").alias("id")), ["token", "id"], "left_anti")
     open_tokens = (rest.groupBy("token").agg((F.min("group") != F.max("group")).alias("open"))
                    .where("open").select("token"))
     rest = saved(rest.join(open_tokens, "token"), "open-regions")
-    centres = (pivots.join(named.select(F.col("id").alias("pivot"), "found"), "pivot", "left")
+    centres = (pivots.drop("pivot_group").join(named.select(F.col("id").alias("pivot"), "found"), "pivot", "left")
                .withColumn("pivot_group", F.coalesce("found", "pivot")).drop("found"))
     pair = [F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")]
     cells = (rest.join(centres, "token").select("*", *pair).join(compared, ["a", "b"], "left")
@@ -174,7 +175,7 @@ def _next_level(regions: DataFrame, pivots: DataFrame, compared: DataFrame, grou
     inner = (cells.where((F.col("group") == F.col("pivot_group")) & F.col("distance").isNotNull())
              .join(margins, ["token", "pivot"])
              .where(F.col("distance") + (1 - percent / 100) + 1e-9 < F.col("margin")).select("token", "id").distinct())
-    return saved(rest.join(inner, ["token", "id"], "left_anti").select("token", "id", "size"), "regions")
+    return saved(rest.join(inner, ["token", "id"], "left_anti"), "regions")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -194,15 +195,16 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     postings = (described.join(kinds.select("id"), "id", "left_semi")
                 .select(F.explode("rarest").alias("token"), "id", "size"))
     common = postings.groupBy("token").agg(F.count("*").alias("documents")).where("documents > 1").select("token")
-    regions = saved(postings.join(common, "token"), "regions")
+    regions = saved(postings.join(common, "token").withColumn("group", F.col("id")), "regions")
     links, groups, level = None, None, 0
     while not regions.isEmpty():
-        # Up to eight pivots for each region, others on each level.
-        pivots = (regions.groupBy("token", F.pmod(F.xxhash64("id", F.lit(level)), F.lit(_PIVOTS)))
-                  .agg(F.min(F.struct("id", "size")).alias("chosen"))
-                  .select("token", F.col("chosen.id").alias("pivot"), F.col("chosen.size").alias("pivot_size")))
+        # A group takes one place among the pivots, however large; each level has four times as many places.
+        place = F.pmod(F.xxhash64("group", F.lit(level)), F.lit(_PIVOTS * 4**level))
+        pivots = (regions.groupBy("token", place).agg(F.min(F.struct("id", "size", "group")).alias("chosen"))
+                  .select("token", F.col("chosen.id").alias("pivot"), F.col("chosen.size").alias("pivot_size"),
+                          F.col("chosen.group").alias("pivot_group")))
         pairs = (regions.join(pivots, "token")
-                 .where((F.col("id") != F.col("pivot"))
+                 .where((F.col("group") != F.col("pivot_group"))
                         & (100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")))
                  .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
         compared = _compare(pairs, described, texts, words, percent)
