@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.plans import analytics as A
+from agora.plans import operations as O
 from agora.plans import profiling as P
 from agora.plans import reports as R
 from agora.plans.intermediate import DEFAULT_AS_OF
-from agora.plans.warehouse import Warehouse, save_table, warehouse
+from agora.plans.warehouse import Warehouse, warehouse
 from agora.sources.raw import Raw, load_raw
+from agora.sources.tables import replace_table
 
 
 def _wh(spark: SparkSession, data_dir: str, **kwargs) -> Warehouse:
@@ -26,8 +28,7 @@ def _wh(spark: SparkSession, data_dir: str, **kwargs) -> Warehouse:
 
 
 def _publish(df: DataFrame, database: str, name: str) -> DataFrame:
-    save_table(df, database, name)
-    return df.sparkSession.table(f"{database}.{name}")
+    return replace_table(df, database, name)
 
 
 # --------------------------------------------------------------------------- #
@@ -489,3 +490,17 @@ def publish_models_as_views(spark: SparkSession, data_dir: str) -> DataFrame:
     from agora.plans.warehouse import publish
 
     return publish(Warehouse(load_raw(spark, data_dir)), mode="view")
+
+
+def payment_installment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return O.payment_installment_mix(wh.stg_orders, wh.stg_order_payments)
+
+
+def seller_response_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return O.seller_response_sla(wh.stg_sellers, wh.stg_orders, wh.stg_order_items)
+
+
+def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.geolocation_outliers(load_raw(spark, data_dir).geolocation)

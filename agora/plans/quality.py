@@ -33,6 +33,7 @@ from agora.functions.rules import (
 )
 from agora.sources.raw import Raw
 from agora.sources.schemas import TABLES
+from agora.sources.tables import replace_table
 
 
 # --------------------------------------------------------------------------- #
@@ -172,9 +173,7 @@ def run_data_tests(tables: dict[str, DataFrame], tests: Sequence[DataTest] = WAR
     def run(test: DataTest) -> tuple:
         failing = test.failures(tables)
         if store_database:
-            target = f"{store_database}.{test.name}"
-            failing.write.mode("overwrite").format("parquet").saveAsTable(target)
-            failing = spark.table(target)
+            failing = replace_table(failing, store_database, test.name)
         n = failing.count()
         return (test.table, test.column, test.kind, int(n), n == 0)
 
@@ -260,15 +259,12 @@ def run_quarantine(raw: Raw, *, clean_database: str = "clean", quarantine_databa
                    tables: Sequence[str] = QUARANTINED_TABLES) -> DataFrame:
     """Write clean and quarantine tables for each raw table; rows per (table, reason)."""
     spark = raw.spark
-    for db in (clean_database, quarantine_database):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     counts = []
     for table in tables:
         clean, quarantined = quarantine_table(raw, table)
-        clean.write.mode("overwrite").format("parquet").saveAsTable(f"{clean_database}.{table}")
-        quarantined.write.mode("overwrite").format("parquet").saveAsTable(f"{quarantine_database}.{table}")
+        replace_table(clean, clean_database, table)
         counts.append(
-            spark.table(f"{quarantine_database}.{table}").groupBy("reason").agg(
+            replace_table(quarantined, quarantine_database, table).groupBy("reason").agg(
                 F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"), "reason", "row_count")
         )
     out = counts[0]

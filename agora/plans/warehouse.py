@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from agora.plans import intermediate as I
 from agora.plans import marts as M
 from agora.plans import staging as S
-from agora.sources.raw import Raw, load_raw
+from agora.sources.raw import Raw, export_files, load_raw
+from agora.sources.tables import replace_table
 
 
 class Warehouse:
@@ -175,44 +176,28 @@ class Warehouse:
         return getattr(self, name)
 
 
-_PLANS: dict[tuple[int, str], Warehouse] = {}
+_PLANS: dict[tuple, Warehouse] = {}
 
 
 def warehouse(spark: SparkSession, data_dir: str, **kwargs) -> Warehouse:
     """The warehouse over the exports in ``data_dir``.
 
-    Without options, the model plans are built once per session and folder
-    and reused by later calls: building a plan costs thousands of JVM calls,
-    while every action still reads the exports afresh. The folder's files are
-    listed when a plan first reads them; call ``forget_warehouse`` after the
-    folder's contents change.
+    Without options, the model plans are kept for as long as the session and
+    the folder's files stay the same: building them costs thousands of JVM
+    calls. A file that is added, removed or changed gives a new warehouse.
     """
     if kwargs:
         return Warehouse(load_raw(spark, data_dir), **kwargs)
-    key = (id(spark._jsparkSession), data_dir)
+    session = id(spark._jsparkSession)
+    key = (session, data_dir, export_files(spark, data_dir))
     wh = _PLANS.get(key)
     if wh is None or wh.spark._jsparkSession is not spark._jsparkSession:
+        for old in [old for old in _PLANS if old[:2] == key[:2]]:
+            del _PLANS[old]
         wh = _PLANS[key] = Warehouse(load_raw(spark, data_dir))
     return wh
 
 
-def forget_warehouse(spark: SparkSession | None = None, data_dir: str | None = None) -> None:
-    """Drop remembered plans (all of them, or those of one session and folder)."""
-    if spark is None:
-        _PLANS.clear()
-    else:
-        _PLANS.pop((id(spark._jsparkSession), data_dir), None)
-
-
-def save_table(df: DataFrame, database: str, name: str) -> str:
-    """Write ``df`` as ``database.name``, replacing any earlier table of that name."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    full = f"`{database}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-    return full
-
-
 def publish(wh: Warehouse, *, mode: str = "table", layers: tuple[str, ...] = ("staging", "intermediate", "marts"),
             prefix: str = "") -> DataFrame:
     """Publish every model under its layer and return ``layer, model_name, row_count``.
@@ -229,7 +214,7 @@ def publish(wh: Warehouse, *, mode: str = "table", layers: tuple[str, ...] = ("s
         for name in Warehouse.MODELS[layer]:
             df = wh.model(name)
             if mode == "table":
-                save_table(df, f"{prefix}{layer}", name)
+                replace_table(df, f"{prefix}{layer}", name)
                 published = spark.table(f"{prefix}{layer}.{name}")
                 # Downstream models read the saved table instead of recomputing.
                 wh.__dict__[name] = published

@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.sources.raw import read_table
 from agora.sources.schemas import TABLES
+from agora.sources.tables import replace_table
+
+#: File streams skip files much older than the newest one they have seen; no late file is old enough for that.
+ANY_AGE = "36500d"
 
 
 def ingest_raw(spark: SparkSession, data_dir: str, *, database: str = "raw",
@@ -30,12 +34,11 @@ def ingest_raw(spark: SparkSession, data_dir: str, *, database: str = "raw",
     Returns ``table_name, row_count`` (rows written, read back from the table).
     A missing file or a column mismatch raises before anything is replaced.
     """
-    frames = {name: read_table(spark, data_dir, name, verify=True) for name in tables}
+    frames = {name: read_table(spark, data_dir, name) for name in tables}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts = []
     for name, df in frames.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-        counts.append((name, spark.table(f"{database}.{name}").count()))
+        counts.append((name, replace_table(df, database, name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
@@ -52,7 +55,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, checkpoint_root: str
     counts = []
     for name in tables:
         source = os.path.join(landing_dir, name, "*")
-        stream = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "false").parquet(source)
+        stream = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_AGE).parquet(source)
         writer = (
             stream.writeStream.format("parquet")
             .option("checkpointLocation", os.path.join(checkpoint_root, name))
@@ -89,6 +92,5 @@ def ingest_csv(spark: SparkSession, csv_dir: str, *, database: str = "raw",
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts = []
     for name, df in frames.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-        counts.append((name, spark.table(f"{database}.{name}").count()))
+        counts.append((name, replace_table(df, database, name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count long")

@@ -51,20 +51,30 @@ def conform(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool = False) -> DataFrame:
+def export_files(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of every file of the exports in ``data_dir``, as far as they exist."""
+    hadoop, found = spark._jvm.org.apache.hadoop.fs, []
+    for name in TABLES:
+        path = hadoop.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        listed = files.listFiles(path, True) if files.exists(path) else None
+        while listed is not None and listed.hasNext():
+            file = listed.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one export from ``<data_dir>/<name>.parquet`` with its declared schema.
 
-    The declared schema is handed to the reader, so no file footer is read to
-    infer it. With ``verify`` the file's own schema is inferred and compared
-    first, and a column mismatch raises; a missing file always raises instead
-    of yielding an empty table.
+    The columns of the files are compared with the declared ones first: a
+    missing, renamed or retyped column raises instead of reading as NULL, and
+    so does a missing file.
     """
-    path = table_path(data_dir, name)
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(path)
-    if verify:
-        return conform(spark.read.parquet(path), TABLES[name], name)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileNotFoundError(path.toString())
+    return conform(spark.read.parquet(path.toString()), TABLES[name], name)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, null_value: str = "") -> DataFrame:

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from agora.functions.columns import cents, money
 from agora.functions.rules import sentiment
+from agora.sources.ingest import ANY_AGE
 from agora.sources.schemas import ORDER_ITEMS, ORDER_REVIEWS, ORDERS
 from agora.plans.staging import stg_orders
 
 
 def _source(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", ANY_AGE).parquet(folder))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
