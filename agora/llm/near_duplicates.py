@@ -209,8 +209,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                  .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
         compared = _compare(pairs, described, texts, words, percent)
         found = compared.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected_components(links)
         regions, level = _next_level(regions, pivots, compared, groups, percent), level + 1
     if groups is not None:
         kinds = kinds.join(groups, "id", "left").select("kind", F.coalesce("label", "id").alias("component"))
