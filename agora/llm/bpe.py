@@ -83,12 +83,13 @@ def _split(batches: Iterator[pa.RecordBatch], schema: pa.Schema, buckets: int,
         texts = [np.fromiter(map(numbers.__getitem__, words_of(text or "")), np.uint32)
                  for text in batch.column("text").to_pylist()]
         sequence, words = np.concatenate(texts), np.array([*numbers, None], object)[:-1]
+        frequent = np.argsort(-np.bincount(sequence, minlength=len(words)), kind="stable")
+        words = words[frequent]
         bucket = np.fromiter((zlib.crc32(word.encode()) % buckets for word in words), np.int64, len(words))
         shipped = np.argsort(bucket, kind="stable")
-        frequent = np.argsort(-np.bincount(sequence, minlength=len(words)), kind="stable")
         yield pa.RecordBatch.from_pylist([{
             "block": block, "bucket": _POSITIONS, "data": _pack(_inverse(frequent)[sequence]),
-            "places": _pack(_inverse(shipped)[frequent]),
+            "places": _pack(bucket),
             "ids": batch.column("id").to_pylist(), "lengths": list(map(len, texts)),
         }], schema)
         cuts = np.flatnonzero(np.diff(bucket[shipped])) + 1
@@ -134,7 +135,8 @@ def _assemble(block: pa.Table, schema: pa.Schema) -> pa.Table:
     counts = np.concatenate([_unpack(row["places"]) for row in words] or [np.empty(0, np.int64)]).astype(np.int64)
     ids = np.concatenate([_unpack(row["data"]) for row in words] or [np.empty(0, np.uint32)])
     starts = np.cumsum(counts) - counts
-    places, sequence, documents, at = _unpack(positions["places"]), _unpack(positions["data"]), [], 0
+    places = _inverse(np.argsort(_unpack(positions["places"]), kind="stable"))
+    sequence, documents, at = _unpack(positions["data"]), [], 0
     for length in positions["lengths"]:
         word = places[sequence[at : at + length]]
         size, at = counts[word], at + length

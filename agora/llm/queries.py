@@ -28,13 +28,10 @@ def ranks_file(name: str = "byte_bpe_50k.tiktoken") -> str:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
     ids = bpe.encode(table(spark, data_dir, "documents"), ranks_file())
-    both = bpe.decode(ids.select(F.struct("doc_id", "ids").alias("document"), "ids"), ranks_file(), id_col="document")
-    return both.select(
-        "document.doc_id",
-        (F.length("document.ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("document.ids", 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
-    )
+    digests = F.struct("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"))
+    both = bpe.decode(ids.select(digests.alias("document"), "ids"), ranks_file(), id_col="document")
+    return both.select("document.*", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
