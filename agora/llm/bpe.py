@@ -38,7 +38,7 @@ from agora.llm.storage import saved
 
 #: How texts are cut into pre-tokens; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _POSITIONS = -1
 
 
