@@ -7,7 +7,8 @@ of the whole corpus and not per occurrence:
    pre-tokens and keeps two things: its distinct words, dealt into buckets by
    their hash, and for each position of its texts the number of the word.
 2. The words are shuffled by bucket. Equal words of all blocks meet there and
-   are encoded once.
+   are encoded once. The positions are dealt evenly over the same tasks and
+   pass through, so texts are split once and nothing else has to be stored.
 3. The ids go back to their block, where the positions put them in order.
 
 Only distinct words and packed positions are shuffled. A word that makes up a
@@ -18,7 +19,6 @@ block or the distinct words of one bucket.
 from __future__ import annotations
 
 import base64
-import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -34,12 +34,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.arrow import arrow_schema, quoted, slices
-from agora.llm.storage import saved
 
 #: How texts are cut into pre-tokens; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
-_POSITIONS = -1
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -64,19 +62,26 @@ def _unpack(data: bytes) -> np.ndarray:
     return values
 
 
-def _pack_words(words: list[str]) -> bytes:
-    return zstandard.compress(json.dumps(words).encode(), 3)
+def _pack_words(words: list[str]) -> tuple[bytes, bytes]:
+    """The words in one compressed string, and their lengths."""
+    return zstandard.compress("".join(words).encode(), 9), _pack(np.fromiter(map(len, words), np.int64))
 
 
-def _unpack_words(data: bytes) -> list[str]:
-    return json.loads(zstandard.decompress(data))
+def _unpack_words(data: bytes, lengths: bytes) -> list[str]:
+    text, ends = zstandard.decompress(data).decode(), np.cumsum(_unpack(lengths), dtype=np.int64).tolist()
+    return [text[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
 
 def _split(batches: Iterator[pa.RecordBatch], schema: pa.Schema, buckets: int,
            block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents as rows: one with the positions, and one for each bucket of words."""
+    """Blocks of documents as rows: one with the positions, and one for each bucket of words.
+
+    Buckets of words count from 0. Positions have no bucket and get a negative
+    number, which only spreads them.
+    """
     words_of = regex.compile(SPLIT_PATTERN).findall
-    block = TaskContext.get().partitionId() << 32
+    partition = TaskContext.get().partitionId()
+    block = partition << 32
     for batch in slices(batches, "text", block_bytes):
         numbers: defaultdict[str, int] = defaultdict()
         numbers.default_factory = numbers.__len__
@@ -88,14 +93,15 @@ def _split(batches: Iterator[pa.RecordBatch], schema: pa.Schema, buckets: int,
         bucket = np.fromiter((zlib.crc32(word.encode()) % buckets for word in words), np.int64, len(words))
         shipped = np.argsort(bucket, kind="stable")
         yield pa.RecordBatch.from_pylist([{
-            "block": block, "bucket": _POSITIONS, "data": _pack(_inverse(frequent)[sequence]),
+            "block": block, "bucket": -1 - (partition + block) % buckets, "data": _pack(_inverse(frequent)[sequence]),
             "places": _pack(bucket),
             "ids": batch.column("id").to_pylist(), "lengths": list(map(len, texts)),
         }], schema)
         cuts = np.flatnonzero(np.diff(bucket[shipped])) + 1
         yield pa.RecordBatch.from_pylist([
-            {"block": block, "bucket": int(bucket[group[0]]), "data": _pack_words(words[group].tolist())}
-            for group in np.split(shipped, cuts) if len(group)], schema)
+            {"block": block, "bucket": int(bucket[group[0]]), "data": data, "places": lengths}
+            for group in np.split(shipped, cuts) if len(group)
+            for data, lengths in [_pack_words(words[group].tolist())]], schema)
         block += 1
 
 
@@ -106,26 +112,26 @@ def _inverse(order: np.ndarray) -> np.ndarray:
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """Replace each bucket's words by their ids; rows come sorted by bucket."""
+    """Replace each bucket's words by their ids, and leave positions as they are; rows come sorted by bucket."""
     encode = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     known: dict[str, list[int]] = {}
     last = None
     for batch in batches:
-        coded = []
-        for bucket, data in zip(batch.column("bucket").to_pylist(), batch.column("data").to_pylist(), strict=True):
+        data, places = batch.column("data").to_pylist(), batch.column("places").to_pylist()
+        for row, bucket in enumerate(batch.column("bucket").to_pylist()):
+            if bucket < 0:
+                continue
             if bucket != last:
                 known, last = {}, bucket
-            words = _unpack_words(data)
+            words = _unpack_words(data[row], places[row])
             for word in words:
                 if word not in known:
                     known[word] = encode(word)
             ids = [known[word] for word in words]
-            coded.append((_pack(np.fromiter(map(len, ids), np.int64)),
-                          _pack(np.fromiter(chain.from_iterable(ids), np.int64))))
-        counts, data = zip(*coded, strict=True) if coded else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("block"), batch.column("bucket"), pa.array(data, pa.binary()), pa.array(counts, pa.binary())],
-            ["block", "bucket", "data", "places"])
+            data[row] = _pack(np.fromiter(chain.from_iterable(ids), np.int64))
+            places[row] = _pack(np.fromiter(map(len, ids), np.int64))
+        yield (batch.set_column(2, "data", pa.array(data, pa.binary()))
+               .set_column(3, "places", pa.array(places, pa.binary())))
 
 
 def _assemble(block: pa.Table, schema: pa.Schema) -> pa.Table:
@@ -155,7 +161,9 @@ def encode(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", text_col
     A null text counts as empty and gets no ids. Rows are encoded one by one,
     so repeated ids stay repeated; other columns are ignored. ``ranks_path``
     is read on the driver only. ``block_bytes`` bounds the text of a block,
-    except that one longer document makes a block of its own.
+    except that one longer document makes a block of its own. Blocks are made
+    from rows in the order read, so ``docs`` should come from files or a
+    checkpoint: a task repeated after a lost executor then makes the same ones.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -167,14 +175,10 @@ def encode(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", text_col
                   "lengths array<int>")
     out_type = f"{quoted(id_col)} {id_type.simpleString()}, ids binary"
     block_schema, out_schema = arrow_schema(block_type), arrow_schema(out_type)
-    blocks = saved(source.mapInArrow(lambda rows: _split(rows, block_schema, buckets, block_bytes), block_type),
-                   "bpe-blocks")
-    words = blocks.where(F.col("bucket") != _POSITIONS).select("block", "bucket", "data")
-    coded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        lambda rows: _encode_words(rows, ranks.value), "block long, bucket int, data binary, places binary")
-    positions = blocks.where(F.col("bucket") == _POSITIONS)
-    return (positions.unionByName(coded, allowMissingColumns=True).groupBy("block")
-            .applyInArrow(lambda block: _assemble(block, out_schema), out_type))
+    blocks = source.mapInArrow(lambda rows: _split(rows, block_schema, buckets, block_bytes), block_type)
+    return (blocks.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(lambda rows: _encode_words(rows, ranks.value), block_type)
+            .groupBy("block").applyInArrow(lambda block: _assemble(block, out_schema), out_type))
 
 
 def decode(encoded: DataFrame, ranks_path: str, *, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
