@@ -1,10 +1,8 @@
 """Per-entity sequence operators: previous row and gap-based sessions.
 
-Both are window computations over each entity's rows in time order. When no
-entity holds more than ``MAX_ROWS_PER_ENTITY`` rows (checked with one
-partially aggregated count), Spark's window partitioned by entity is used.
-Otherwise a single entity could be one enormous task, so the rows are
-range-partitioned on ``(entity, time, key)`` instead. That spreads even a
+Both are window computations over each entity's rows in time order. A window
+partitioned by entity would put a very active one into a single task, so the
+rows are range-partitioned on ``(entity, time, key)``. That spreads even a
 single entity over many partitions. After a reliable checkpoint pins the
 partitioning, each partition is processed on its own, and the first rows of
 every partition are patched from the last row of the partition before it.
@@ -22,16 +20,10 @@ from pyspark.sql import functions as F
 from agora.functions.columns import sum_money
 from agora.session import checkpoint_dir
 
-MAX_ROWS_PER_ENTITY = 1_000_000
 ROWS_PER_PARTITION = 1_000_000
 _POS_BITS = 33
 
 
-def largest_group(df: DataFrame, entity: str) -> int:
-    """Rows of the most frequent entity (0 for an empty input)."""
-    return df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-
-
 def _ranged(df: DataFrame, entity: str, order: Sequence[str], rows_per_partition: int) -> DataFrame:
     """Range-partitioned and sorted copy with a position column, pinned by a reliable checkpoint."""
     checkpoint_dir(df.sparkSession)
@@ -57,12 +49,9 @@ def _boundaries(ranged: DataFrame, entity: str, cols: Sequence[str]) -> list:
 
 
 def previous_in_sequence(df: DataFrame, entity: str, order: Sequence[str], values: Sequence[str],
-                         prefix: str = "prev_", *, max_rows_per_entity: int = MAX_ROWS_PER_ENTITY,
+                         prefix: str = "prev_", *,
                          rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Add ``prev_<value>`` columns holding the previous row's values within the entity."""
-    if largest_group(df, entity) <= max_rows_per_entity:
-        w = Window.partitionBy(entity).orderBy(*order)
-        return df.select("*", *[F.lag(v).over(w).alias(f"{prefix}{v}") for v in values])
     ranged = _ranged(df, entity, order, rows_per_partition)
     w = Window.partitionBy("_pid", entity).orderBy("_pos")
     local = ranged.select("*", *[F.lag(v).over(w).alias(f"{prefix}{v}") for v in values])
@@ -85,7 +74,6 @@ def previous_in_sequence(df: DataFrame, entity: str, order: Sequence[str], value
 
 
 def gap_sessions(df: DataFrame, entity: str, ts: str, key: str, value: str, gap_seconds: int, *,
-                 max_rows_per_entity: int = MAX_ROWS_PER_ENTITY,
                  rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Sessions per entity: a new session starts when the gap to the previous event exceeds ``gap_seconds``.
 
@@ -95,44 +83,37 @@ def gap_sessions(df: DataFrame, entity: str, ts: str, key: str, value: str, gap_
     aggregated group-by, so even one very long session is combined map-side.
     """
     limit = F.lit(gap_seconds * 1_000_000)
-    if largest_group(df, entity) <= max_rows_per_entity:
-        w = Window.partitionBy(entity).orderBy(ts, key)
-        gap = F.timestamp_diff("MICROSECOND", F.lag(ts).over(w), F.col(ts))
-        flagged = df.withColumn("_start", F.when(gap.isNull() | (gap > limit), F.col(ts)))
-        labelled = flagged.withColumn(
-            "_session", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    else:
-        ranged = _ranged(df, entity, [ts, key], rows_per_partition)
-        w = Window.partitionBy("_pid", entity).orderBy("_pos")
-        gap = F.timestamp_diff("MICROSECOND", F.lag(ts).over(w), F.col(ts))
-        flagged = ranged.withColumn("_start", F.when(gap.isNull() | (gap > limit), F.col(ts)))
-        local = flagged.withColumn(
-            "_session", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        last_session = local.groupBy("_pid").agg(F.max(F.struct("_pos", entity, "_session")).alias("s")).collect()
-        open_session = {r["_pid"]: r["s"]["_session"] for r in last_session}
-        patches, previous, carried = [], None, None
-        for b in _boundaries(ranged, entity, [ts]):
-            first, pid = b["first"], b["_pid"]
-            continues = (previous is not None and previous[entity] == first[entity]
-                         and (first[ts] - previous[ts]).total_seconds() <= gap_seconds)
-            if continues:
-                patches.append((pid, first[entity], first[ts], carried))
-            # The session open at this partition's end, resolved through earlier partitions.
-            last_open = open_session[pid]
-            only_initial = b["last"][entity] == first[entity] and last_open == first[ts]
-            carried = carried if (continues and only_initial) else last_open
-            previous = b["last"]
-        labelled = local
-        if patches:
-            schema = f"_pid long, _entity {df.schema[entity].dataType.simpleString()}, _initial timestamp_ntz, " \
-                     f"_carried timestamp_ntz"
-            # One row per partition boundary: a bounded table, safe to broadcast.
-            fix = F.broadcast(df.sparkSession.createDataFrame(patches, schema))
-            cond = (local["_pid"] == fix["_pid"]) & (local[entity] == fix["_entity"]) & \
-                   (local["_session"] == fix["_initial"])
-            labelled = local.join(fix, cond, "left").select(
-                *[local[c] for c in local.columns if c != "_session"],
-                F.coalesce(fix["_carried"], local["_session"]).alias("_session"))
+    ranged = _ranged(df, entity, [ts, key], rows_per_partition)
+    w = Window.partitionBy("_pid", entity).orderBy("_pos")
+    gap = F.timestamp_diff("MICROSECOND", F.lag(ts).over(w), F.col(ts))
+    flagged = ranged.withColumn("_start", F.when(gap.isNull() | (gap > limit), F.col(ts)))
+    local = flagged.withColumn(
+        "_session", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    last_session = local.groupBy("_pid").agg(F.max(F.struct("_pos", entity, "_session")).alias("s")).collect()
+    open_session = {r["_pid"]: r["s"]["_session"] for r in last_session}
+    patches, previous, carried = [], None, None
+    for b in _boundaries(ranged, entity, [ts]):
+        first, pid = b["first"], b["_pid"]
+        continues = (previous is not None and previous[entity] == first[entity]
+                     and (first[ts] - previous[ts]).total_seconds() <= gap_seconds)
+        if continues:
+            patches.append((pid, first[entity], first[ts], carried))
+        # The session open at this partition's end, resolved through earlier partitions.
+        last_open = open_session[pid]
+        only_initial = b["last"][entity] == first[entity] and last_open == first[ts]
+        carried = carried if (continues and only_initial) else last_open
+        previous = b["last"]
+    labelled = local
+    if patches:
+        schema = f"_pid long, _entity {df.schema[entity].dataType.simpleString()}, _initial timestamp_ntz, " \
+                 f"_carried timestamp_ntz"
+        # One row per partition boundary: a bounded table, safe to broadcast.
+        fix = F.broadcast(df.sparkSession.createDataFrame(patches, schema))
+        cond = (local["_pid"] == fix["_pid"]) & (local[entity] == fix["_entity"]) & \
+               (local["_session"] == fix["_initial"])
+        labelled = local.join(fix, cond, "left").select(
+            *[local[c] for c in local.columns if c != "_session"],
+            F.coalesce(fix["_carried"], local["_session"]).alias("_session"))
     return labelled.groupBy(entity, "_session").agg(
         F.min(ts).alias("session_start"),
         F.max(ts).alias("session_end"),

@@ -1,10 +1,12 @@
-"""Sequence operators: the range-partitioned path equals the per-entity window path."""
+"""Sequence operators over many small partitions equal a plain pass over each person's events."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
+import pytest
+
 from agora.operators.sequences import gap_sessions, previous_in_sequence
 
 
@@ -26,21 +28,41 @@ def events(spark):
     return spark.createDataFrame(rows, "person string, order_key string, ts timestamp_ntz, value double")
 
 
-def test_previous_row_paths_agree(spark):
-    df = events(spark)
-    window = previous_in_sequence(df, "person", ["ts", "order_key"], ["order_key", "ts"])
-    ranged = previous_in_sequence(df, "person", ["ts", "order_key"], ["order_key", "ts"], max_rows_per_entity=10,
-                                  rows_per_partition=50)
-    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, ranged.collect()))
+def by_person(df):
+    people = {}
+    for row in sorted(df.collect(), key=lambda r: (r["person"], r["ts"], r["order_key"])):
+        people.setdefault(row["person"], []).append(row)
+    return people
 
 
-def test_session_paths_agree(spark):
+@pytest.mark.parametrize("rows_per_partition", [50, 1_000_000])
+def test_previous_row_of_each_person(spark, rows_per_partition):
     df = events(spark)
+    expected = [(*row, before and before["order_key"], before and before["ts"])
+                for rows in by_person(df).values() for before, row in zip([None, *rows], rows, strict=False)]
+    found = previous_in_sequence(df, "person", ["ts", "order_key"], ["order_key", "ts"],
+                                 rows_per_partition=rows_per_partition)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+
+
+@pytest.mark.parametrize("rows_per_partition", [37, 1_000_000])
+def test_sessions_end_at_long_gaps(spark, rows_per_partition):
+    df, gap = events(spark), 30 * 24 * 3600
+    expected = []
+    for person, rows in by_person(df).items():
+        last = None
+        for row in rows:
+            if last is None or (row["ts"] - last).total_seconds() > gap:
+                expected.append([person, row["ts"], row["ts"], 0, 0.0])
+            last = expected[-1][2] = row["ts"]
+            expected[-1][3] += 1
+            expected[-1][4] += row["value"]
+    found = gap_sessions(df, "person", "ts", "order_key", "value", gap, rows_per_partition=rows_per_partition)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected))
+
+
+def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
     gap = 30 * 24 * 3600
-    window = gap_sessions(df, "person", "ts", "order_key", "value", gap)
-    ranged = gap_sessions(df, "person", "ts", "order_key", "value", gap, max_rows_per_entity=10, rows_per_partition=37)
-    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, ranged.collect()))
-    # A gap of exactly 30 days continues a session.
     two = spark.createDataFrame([("a", "1", dt.datetime(2018, 1, 1), 1.0), ("a", "2", dt.datetime(2018, 1, 31), 1.0),
                                  ("a", "3", dt.datetime(2018, 3, 2, 0, 0, 1), 1.0)],
                                 "person string, order_key string, ts timestamp_ntz, value double")
