@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from agora import jobs
-from agora.plans.models import is_test_person, person_features
+from agora.plans.models import CUTOFF, history_before, is_test_person, person_features
 from agora.sources.raw import load_raw
 
 
@@ -21,6 +21,15 @@ def test_churn_beats_recency_alone(spark, sf001):
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_history_knows_no_later_milestone(spark, sf001):
+    raw = load_raw(spark, sf001)
+    late = F.col("order_delivered_customer_date") >= F.lit(CUTOFF)
+    assert raw.orders.where(late & (F.col("order_purchase_timestamp") < F.lit(CUTOFF))).count() > 0
+    known = history_before(raw, CUTOFF).raw.orders
+    assert known.count() == raw.orders.where(F.col("order_purchase_timestamp") < F.lit(CUTOFF)).count()
+    assert known.where(late).count() == 0
+
+
 def test_clv_beats_the_training_mean(spark, sf001):
     from agora.plans.models import _labelled
 
@@ -44,6 +53,6 @@ def test_kmeans_gives_five_clusters_over_every_scored_person(spark, sf001):
 
 def test_recommendations_are_new_products(spark, sf001):
     recs = jobs.product_recommendations(spark, sf001).cache()
-    assert recs.groupBy("customer_key").count().where("count > 10").count() == 0
+    assert recs.groupBy("customer_key").count().where("count != 10").count() == 0
     bought = jobs.fct_order_items_build(spark, sf001).select("customer_key", "product_key").distinct()
     assert recs.join(bought, ["customer_key", "product_key"]).count() == 0
