@@ -55,23 +55,22 @@ def _slot_words(text_col: str) -> Column:
                                       lambda word: F.regexp_replace(word, edges, "")), "")
 
 
-def _windows(texts: DataFrame, window: int, stride: int) -> DataFrame:
-    """Replace ``words`` by windows of them: ``template`` (hash) and ``at`` (first word, from 0)."""
+def _windows(texts: DataFrame, window: int) -> DataFrame:
+    """Replace ``words`` by every window of them: ``template`` (hash) and ``at`` (first word, from 0)."""
     words = F.col("words")
-    starts = F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - window, F.lit(stride)))
-    entries = F.transform(starts, lambda at: F.struct(
-        F.xxhash64(*(F.get(words, at + k) for k in range(window))).alias("template"), at.alias("at")))
-    return texts.select(*(name for name in texts.columns if name != "words"), F.inline(entries))
+    starts = F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - window))
+    return texts.select("*", F.explode(starts).alias("at")).select(
+        *(name for name in texts.columns if name != "words"),
+        F.xxhash64(*(F.get(words, F.col("at") + k) for k in range(window))).alias("template"), "at")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                 item_col: str = "item_id", item_text_col: str = "text", window: int = 8, stride: int = 4,
+                 item_col: str = "item_id", item_text_col: str = "text", window: int = 8,
                  least_share: float = 0.5) -> DataFrame:
     """Documents that contain a benchmark item: ``<id_col>, <item_col>, covered_words, item_words``.
 
-    Every window of an item and every ``stride``-th window of a document is
-    compared, which finds each run of ``window + stride - 1`` equal template
-    words. Windows with more slots than words are left out of the benchmark,
+    Every window of an item is compared with every window of a document, which
+    finds each run of ``window`` equal template words. Windows with more slots than words are left out of the benchmark,
     and so are items with fewer than ``window`` words. An item is reported
     when windows with consistent slots cover ``least_share`` of its words.
     Null and empty texts match nothing. Rows with a repeated id are taken
@@ -82,12 +81,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
     slots = [NUMBER, NAME, UNIT]
     taken = F.filter(F.slice("words", F.col("at") + 1, window), lambda word: word.isin(*slots))
     keys = saved(
-        _windows(items.withColumn("all", F.col("words")), window, 1).withColumnRenamed("all", "words")
+        _windows(items.withColumn("all", F.col("words")), window).withColumnRenamed("all", "words")
         .withColumn("slots", F.size(taken)).where(F.col("slots") <= window // 2)
         .select("template", "item", F.col("at").alias("item_at"), "slots", F.size("words").alias("item_words")),
         "benchmark-windows")
     texts = docs.select(F.col(id_col).alias("id"), template_words(text_col).alias("words"))
-    hits = saved(_windows(texts, window, stride).join(small(keys), "template").drop("template"), "benchmark-hits")
+    hits = saved(_windows(texts, window).join(small(keys), "template").drop("template"), "benchmark-hits")
 
     # Matches at the same distance belong to one copy of the item; each copy's slots are checked by themselves.
     copy = ["id", "item", "shift"]

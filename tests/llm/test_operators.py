@@ -108,6 +108,14 @@ def test_benchmark_with_new_values_is_found_and_mixed_up_values_are_not(spark):
     assert {(row.doc_id, row.item_id) for row in found} == {(2, 1), (3, 1)}
 
 
+def test_short_benchmark_items_are_found_at_every_position(spark):
+    question = "which of these rivers flows through four capitals"
+    texts = [" ".join([*words(at, at), question, *words(50 + at, 20)]) for at in range(8)]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontamination.contaminated(docs_of(spark, texts), items).collect()
+    assert sorted(row.doc_id for row in found) == list(range(8))
+
+
 def test_personal_data_is_found_again_without_its_prefix(spark):
     phone = "+1 (222) 555-0199"
     texts = [f"Call {phone} now. Later call 555-0199 again.", "Version 2.0 of 1999", None, "",
