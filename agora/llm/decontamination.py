@@ -1,11 +1,13 @@
 """Find benchmark questions in a corpus, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed slots and
-all other words into lower case. Windows of consecutive template words are
-joined by hash with those of the benchmark. Where matching windows have slots,
-their values must agree: what is one value in the question must be one value
-in the document. A question asked with new values passes this check, and a
-chance likeness of phrases does not.
+all other words into lower case. Windows of consecutive words are joined by
+hash with those of the benchmark, both as templates and as they stand. A sum,
+a list of names or another window of little but slots is like any other of its
+kind as a template, so only its own words find it. Where matching windows have
+slots, their values must agree: what is one value in the question must be one
+value in the document. A question asked with new values passes this check, and
+a chance likeness of phrases does not.
 
 All steps are column expressions. Only windows that match a benchmark window
 leave the task that read their document.
@@ -48,20 +50,22 @@ def template_words(text_col: str) -> Column:
     return _words(F.lower(text))
 
 
-def _slot_words(text_col: str) -> Column:
+def _plain_words(text: str | Column) -> Column:
     """The words of a text as they stand, one for each word of its template."""
-    edges = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
-    return F.array_remove(F.transform(_words(F.coalesce(text_col, F.lit(""))),
-                                      lambda word: F.regexp_replace(word, edges, "")), "")
+    edges = r"(?<!\S)[^\p{L}\p{N}\s]+|[^\p{L}\p{N}\s]++(?!\S)"
+    return _words(F.regexp_replace(F.coalesce(text, F.lit("")), edges, ""))
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """Replace ``words`` by every window of them: ``template`` (hash) and ``at`` (first word, from 0)."""
-    words = F.col("words")
-    starts = F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - window))
-    return texts.select("*", F.explode(starts).alias("at")).select(
-        *(name for name in texts.columns if name != "words"),
-        F.xxhash64(*(F.get(words, F.col("at") + k) for k in range(window))).alias("template"), "at")
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Add ``at`` (first word, from 0) and ``key`` (hash): windows of ``words`` and of ``plain``, from every word on.
+
+    At the end of a text the hash is that of the words left.
+    """
+    keys = [F.xxhash64(*(F.get(words, F.col("at") + k) for k in range(length)))
+            for length in lengths for words in ("words", "plain")]
+    starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
+    placed = texts.select("*", F.explode(starts).alias("at"))
+    return placed.select("*", F.posexplode(F.array(*keys)).alias("form", "key"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -70,23 +74,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
     """Documents that contain a benchmark item: ``<id_col>, <item_col>, covered_words, item_words``.
 
     Every window of an item is compared with every window of a document, which
-    finds each run of ``window`` equal template words. Windows with more slots than words are left out of the benchmark,
-    and so are items with fewer than ``window`` words. An item is reported
-    when windows with consistent slots cover ``least_share`` of its words.
+    finds each run of ``window`` equal words; an item with fewer words is one
+    window. Windows with at least ``window / 2`` words beside their slots also
+    match as templates. An item is reported when windows with consistent slots
+    cover ``least_share`` of its words.
     Null and empty texts match nothing. Rows with a repeated id are taken
     together as one document.
     """
     items = benchmark.select(F.col(item_col).alias("item"), template_words(item_text_col).alias("words"),
-                             _slot_words(item_text_col).alias("item_values"))
+                             _plain_words(item_text_col).alias("item_values"))
     slots = [NUMBER, NAME, UNIT]
-    taken = F.filter(F.slice("words", F.col("at") + 1, window), lambda word: word.isin(*slots))
+    taken = F.size(F.filter(F.slice("words", F.col("at") + 1, window), lambda word: word.isin(*slots)))
+    length = F.least(F.size("words"), F.lit(window))
     keys = saved(
-        _windows(items.withColumn("all", F.col("words")), window).withColumnRenamed("all", "words")
-        .withColumn("slots", F.size(taken)).where(F.col("slots") <= window // 2)
-        .select("template", "item", F.col("at").alias("item_at"), "slots", F.size("words").alias("item_words")),
-        "benchmark-windows")
-    texts = docs.select(F.col(id_col).alias("id"), template_words(text_col).alias("words"))
-    hits = saved(_windows(texts, window).join(small(keys), "template").drop("template"), "benchmark-hits")
+        _windows(items.withColumn("plain", F.transform("item_values", F.lower)), [window])
+        .where((F.col("at") + length <= F.size("words")) & ((F.col("form") == 1) | (length - taken >= window / 2)))
+        .select("key", "item", F.col("at").alias("item_at"), taken.alias("slots"), F.size("words").alias("item_words"))
+        .distinct(), "benchmark-windows")
+    lengths = keys.select(F.least("item_words", F.lit(window)).alias("length")).distinct().collect()
+    texts = docs.select(F.col(id_col).alias("id"), template_words(text_col).alias("words"),
+                        _plain_words(F.lower(text_col)).alias("plain"))
+    windows = _windows(texts, sorted(row.length for row in lengths) or [window]).select("id", "at", "key")
+    hits = saved(windows.join(small(keys), "key").drop("key"), "benchmark-hits")
 
     # Matches at the same distance belong to one copy of the item; each copy's slots are checked by themselves.
     copy = ["id", "item", "shift"]
@@ -94,7 +103,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
     slotted = placed.where(F.col("slots") > 0)
     wanted = saved(slotted.select("id").distinct(), "benchmark-slots")
     values = (docs.select(F.col(id_col).alias("id"), template_words(text_col).alias("found_words"),
-                          _slot_words(text_col).alias("values")).join(small(wanted), "id", "left_semi"))
+                          _plain_words(text_col).alias("values")).join(small(wanted), "id", "left_semi"))
     skipped, first = F.greatest(-F.col("shift"), F.lit(0)), F.greatest(F.col("shift"), F.lit(0))
     pairs = (
         slotted.select(*copy).distinct().join(values, "id").join(items, "item")
@@ -110,6 +119,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
         F.collect_set("item_at"), lambda at: F.sequence(at, at + (window - 1)))))
     return (
         placed.join(torn, copy, "left_anti").groupBy("id", "item")
-        .agg(F.size(covered).alias("covered_words"), F.first("item_words").alias("item_words"))
+        .agg(F.least(F.size(covered), F.first("item_words")).alias("covered_words"),
+             F.first("item_words").alias("item_words"))
         .where(F.col("covered_words") >= least_share * F.col("item_words"))
         .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "covered_words", "item_words"))

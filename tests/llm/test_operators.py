@@ -116,6 +116,18 @@ def test_short_benchmark_items_are_found_at_every_position(spark):
     assert sorted(row.doc_id for row in found) == list(range(8))
 
 
+def test_sums_lists_of_names_and_short_questions_are_found(spark):
+    questions = ["Compute 12 + 7 * 3 - 4 / 2 + 9 * 8 - 5.", "How many legs does a spider have?",
+                 "Invite Anna, Berta, Carl, Dora, Emil, Frieda, Gustav, Hanna and Ida."]
+    texts = [f"Once more {question} That was it" for question in questions]
+    texts += ["Compute 13 + 8 * 4 - 5 / 3 + 1 * 9 - 6.", "How many legs does a table have?", "How many legs", None, ""]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = decontamination.contaminated(docs_of(spark, texts), items).collect()
+    assert sorted((row.doc_id, row.item_id, row.covered_words == row.item_words) for row in found) == [
+        (n, n, True) for n in range(3)]
+    assert decontamination.contaminated(docs_of(spark, texts), items.limit(0)).count() == 0
+
+
 def test_personal_data_is_found_again_without_its_prefix(spark):
     phone = "+1 (222) 555-0199"
     texts = [f"Call {phone} now. Later call 555-0199 again.", "Version 2.0 of 1999", None, "",
