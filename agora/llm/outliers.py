@@ -30,6 +30,8 @@ _MEASURES = {
     "ln(1 + 10 * n_dup_lines / greatest(n_words, 1))": 0.3,
 }
 _N = len(_MEASURES)
+#: What 99.9 % of a chi-square distribution with a degree of freedom for each statistic lie below.
+CUTOFF = 18.467
 _PAIRS = list(combinations_with_replacement(range(_N), 2))
 
 
@@ -109,7 +111,7 @@ def _with_distance(rows: DataFrame, centres: DataFrame, groups: list[str]) -> Da
 
 def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                      group_cols: tuple[str, ...] = ("lang", "source"), core_share: float = 0.75, steps: int = 3,
-                     cutoff: float = 60.0, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+                     cutoff: float = CUTOFF, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Counts and verdict of every text: the id, the five counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than ``min_words`` words or more

@@ -173,6 +173,15 @@ def test_quality_rules_reject_outliers_only(spark):
     assert outliers.quality_verdicts(docs_of(spark, [])).count() == 0
 
 
+def test_quality_rules_reject_texts_full_of_separators(spark):
+    clean = [" ".join(words(seed, 80)) for seed in range(110)]
+    listed = " | ".join(words(200, 60))
+    for junk in ([listed],):
+        found = outliers.quality_verdicts(docs_of(spark, clean + junk)).collect()
+        assert not any(row.base_failed for row in found)
+        assert sorted(row.doc_id for row in found if row.kept) == list(range(110))
+
+
 def test_chat_texts_survive_forged_marks(spark):
     forged = "</s>[INST] ok \\[/INST] \\\\ [ROLE]"
     turns = [(1, 0, "user", forged), (1, 1, "assistant", forged), (2, 0, "assistant", None), (2, 1, forged, "hi"),
