@@ -3,9 +3,10 @@
 Every text gets a few counts. Texts that are too short or mostly repeat
 themselves fail outright. The others are compared with their own kind: for
 each language and source, the minimum covariance determinant method finds the
-half or more of the texts whose statistics lie closest together, and a text
+half of the texts whose statistics lie closest together, and a text
 is rejected when its Mahalanobis distance from that core is far beyond what
-the core's spread explains. Outliers cannot shift the estimate that judges them.
+the core's spread explains. Outliers cannot shift the estimate that judges them
+while they are fewer than half.
 
 All steps are column expressions and grouped sums, which Spark combines before
 each shuffle; a source with a third of all rows is as cheap as many small ones.
@@ -30,8 +31,8 @@ _MEASURES = {
     "ln(1 + 10 * n_dup_lines / greatest(n_words, 1))": 0.3,
 }
 _N = len(_MEASURES)
-#: What 99.9 % of a chi-square distribution with a degree of freedom for each statistic lie below.
-CUTOFF = 18.467
+#: The chi-square distribution with a degree of freedom for each statistic: its median, and what 99.9 % lie below.
+_MEDIAN, CUTOFF = 3.357, 18.467
 _PAIRS = list(combinations_with_replacement(range(_N), 2))
 
 
@@ -98,6 +99,26 @@ def _same_group(left: DataFrame, right: DataFrame, groups: list[str]) -> DataFra
     return left.join(right, match, "left").drop(*(f"_{name}" for name in groups))
 
 
+def _start(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Each group's medians and median deviations, in the columns of ``_centre``; equal outliers hardly move them."""
+    medians = saved(rows.groupBy(*groups).agg(
+        *(F.percentile_approx(f"x_{i}", 0.5, 10_000).alias(f"m_{i}") for i in range(_N))), "outlier-medians")
+    # 1.4826 median deviations are one standard deviation of a normal distribution.
+    spreads = _same_group(rows, medians, groups).groupBy(*groups).agg(*(
+        F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(f"x_{i}") - F.col(f"m_{i}")), 0.5, 10_000), F.lit(floor))
+        .alias(f"l_{i}_{i}") for i, floor in enumerate(_MEASURES.values())))
+    return saved(_same_group(medians, spreads, groups).withColumns(
+        {f"l_{i}_{j}": F.lit(0.0) for j, i in _PAIRS if i != j}), "outlier-centres")
+
+
+def _shrinks(centres: DataFrame, last: DataFrame, groups: list[str]) -> bool:
+    """Whether any group's core has become denser."""
+    volume = sum((F.ln(f"l_{i}_{i}") for i in range(1, _N)), F.ln("l_0_0"))
+    both = _same_group(centres.select(*groups, volume.alias("volume")),
+                       last.select(*groups, volume.alias("last")), groups)
+    return not both.where(F.col("last") - F.col("volume") > 1e-3).isEmpty()
+
+
 def _with_distance(rows: DataFrame, centres: DataFrame, groups: list[str]) -> DataFrame:
     """Add the squared Mahalanobis distance of every row from its group's centre."""
     out = _same_group(rows, centres, groups)
@@ -109,18 +130,25 @@ def _with_distance(rows: DataFrame, centres: DataFrame, groups: list[str]) -> Da
     return out.select(*rows.columns, sum((F.col(f"y_{i}") ** 2 for i in range(1, _N)), F.col("y_0") ** 2).alias("d2"))
 
 
+def _concentrated(rows: DataFrame, centres: DataFrame, groups: list[str]) -> DataFrame:
+    """The centres of each group's nearer half."""
+    near = _with_distance(rows, centres, groups)
+    limits = near.groupBy(*groups).agg(F.percentile_approx("d2", 0.5, 10_000).alias("limit"))
+    return _centre(_same_group(near, limits, groups).where(F.col("d2") <= F.col("limit")), groups)
+
+
 def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                     group_cols: tuple[str, ...] = ("lang", "source"), core_share: float = 0.75, steps: int = 3,
-                     cutoff: float = CUTOFF, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+                     group_cols: tuple[str, ...] = ("lang", "source"), cutoff: float = CUTOFF,
+                     min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Counts and verdict of every text: the id, the five counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than ``min_words`` words or more
     than ``max_repeat_percent`` percent repeated ones. The others form the
-    groups; null group values make a group of their own. Starting from all
-    of a group's texts, ``steps`` concentration steps keep the ``core_share``
-    of texts nearest to the estimate and estimate anew. ``distance`` is the
-    squared Mahalanobis distance, scaled down where the group's median one is
-    above the number of statistics, and texts beyond ``cutoff`` are not kept. A
+    groups; null group values make a group of their own. Starting from a
+    group's medians, concentration steps keep the half of the texts nearest to
+    the estimate and estimate anew, until no core gets denser. ``distance`` is
+    the squared Mahalanobis distance, scaled down where the group's median one
+    is above that of normal texts, and texts beyond ``cutoff`` are not kept. A
     group of equal texts rejects none of them: each statistic has a least
     spread. Rows are judged one by one, so repeated ids stay repeated.
     """
@@ -132,13 +160,11 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = stats.where(~failed).select(
         "_id", *groups, *(F.expr(value).alias(f"x_{i}") for i, value in enumerate(_MEASURES)))
-    centres = _centre(measured, groups)
-    for _ in range(steps):
-        near = _with_distance(measured, centres, groups)
-        limits = near.groupBy(*groups).agg(F.percentile_approx("d2", core_share, 10_000).alias("limit"))
-        centres = _centre(_same_group(near, limits, groups).where(F.col("d2") <= F.col("limit")), groups)
+    centres, last = _concentrated(measured, _start(measured, groups), groups), None
+    while last is None or _shrinks(centres, last, groups):
+        last, centres = centres, _concentrated(measured, centres, groups)
     near = _with_distance(measured, centres, groups)
-    middles = near.groupBy(*groups).agg((F.percentile_approx("d2", 0.5, 10_000) / _N).alias("middle"))
+    middles = near.groupBy(*groups).agg((F.percentile_approx("d2", 0.5, 10_000) / _MEDIAN).alias("middle"))
     scales = saved(_same_group(centres, middles, groups), "outlier-scales")
     judged = stats.withColumns({f"x_{i}": F.expr(value) for i, value in enumerate(_MEASURES)})
     judged = _with_distance(judged, scales.drop("middle"), groups)

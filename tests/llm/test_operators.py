@@ -173,10 +173,11 @@ def test_quality_rules_reject_outliers_only(spark):
     assert outliers.quality_verdicts(docs_of(spark, [])).count() == 0
 
 
-def test_quality_rules_reject_texts_full_of_separators(spark):
+def test_quality_rules_reject_separators_and_large_shares_of_junk(spark):
     clean = [" ".join(words(seed, 80)) for seed in range(110)]
     listed = " | ".join(words(200, 60))
-    for junk in ([listed],):
+    ridden = [" ".join(f"{word}{'#' * (1 + at % 3)}" for at, word in enumerate(words(300 + seed, 80))) for seed in range(90)]
+    for junk in ([listed], ridden, [listed] * 90):
         found = outliers.quality_verdicts(docs_of(spark, clean + junk)).collect()
         assert not any(row.base_failed for row in found)
         assert sorted(row.doc_id for row in found if row.kept) == list(range(110))
