@@ -4,8 +4,9 @@ Four patterns find e-mail addresses, IP addresses, card and phone numbers.
 They miss mentions that leave something out, such as a phone number repeated
 without its country code. The field labels every token with a digit or ``@``:
 neighbouring tokens share a potential, and so do equal distinctive tokens at
-any distance, so that a number recognised once is recognised throughout its
-document. Loopy message passing settles the labels of a document together.
+any distance. A card or phone number is also linked with later or earlier
+mentions of its last seven or more digits, however they are grouped, so that a
+number recognised once is recognised throughout its document. Loopy message passing settles the labels of a document together.
 
 What the patterns find is fixed evidence. A token they missed counts as
 ordinary text unless its neighbours or its other mentions say otherwise.
@@ -75,10 +76,39 @@ class _Tokens:
     keys: list[str]
     labels: np.ndarray
     follows: np.ndarray
+    #: Pairs of a token inside a recognised number and one inside another mention of it.
+    mentions: list[tuple[int, int]]
+
+
+def _mentions(numbers: list[str], labels: np.ndarray, follows: np.ndarray,
+              known: dict[str, int]) -> list[tuple[int, int]]:
+    """Tokens whose digits, with those of their neighbours, end a known number or end with it.
+
+    ``numbers`` has the digits of each token and ``known`` a token of each
+    recognised number. Zeros before a number only replace its country code.
+    """
+    endings = {digits[at:]: token for digits, token in known.items() for at in range(len(digits) - 6)}
+    pairs = {}
+    for last in np.flatnonzero(labels == 0).tolist() if endings else ():
+        own = numbers[last]
+        if own[-7:] in endings:
+            longer = next((known[own[at:]] for at in range(len(own) - 6) if own[at:] in known), None)
+            if longer is not None:
+                pairs[last] = longer
+        digits, first = "", last
+        while first >= 0 and numbers[first] and labels[first] == 0 and (first == last or follows[first]):
+            digits = numbers[first] + digits
+            token = endings.get(digits, endings.get(digits.lstrip("0")))
+            if token is not None:
+                pairs.update((at, token) for at in range(first, last + 1))
+            elif len(digits) >= 7:
+                break
+            first -= 1
+    return [(token, at) for at, token in pairs.items()]
 
 
 def _tokens(text: str, found: list[Span]) -> _Tokens:
-    spans, shapes, keys = [], [], []
+    spans, shapes, keys, numbers, known = [], [], [], [], {}
     for match in _TOKEN.finditer(text):
         inner = _EDGE.search(match[0])
         if inner:
@@ -88,13 +118,17 @@ def _tokens(text: str, found: list[Span]) -> _Tokens:
             checked = "=" if 16 <= len(digits) <= 19 and _luhn(digits) else ""
             shapes.append(checked + re.sub("[^\\W0-9_]+", "a", re.sub("[0-9]", "9", word))[:40])
             keys.append(word if "@" in word else digits if len(digits) >= 7 else "")
+            numbers.append("" if "@" in word else digits)
     starts = np.array([start for start, _ in spans], np.int64)
     ends = np.array([end for _, end in spans], np.int64)
     labels = np.zeros(len(spans), np.int64)
     for kind, start, end in found:
-        labels[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end, "left")] = kind + 1
+        first, stop = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end, "left")
+        labels[first:stop] = kind + 1
+        if KINDS[kind] in ("card", "phone") and first < stop:
+            known[_NOT_DIGIT.sub("", text[start:end])] = int(first)
     follows = np.array([text[a:b].isspace() for a, b in zip(ends[:-1], starts[1:], strict=True)], bool)
-    return _Tokens(spans, shapes, keys, labels, follows)
+    return _Tokens(spans, shapes, keys, labels, follows, _mentions(numbers, labels, follows, known))
 
 
 @dataclass(frozen=True)
@@ -112,11 +146,13 @@ class EntityField:
         unseen = np.zeros(labels)
         own = np.array([self.shapes.get(shape, unseen) for shape in tokens.shapes])
         own[:, 1:] -= self.missed
+        # The patterns miss these mentions in every text, so neither their shape nor being missed says anything.
+        own[[at for _, at in tokens.mentions]] = 0.0
         fixed = tokens.labels > 0
         own[fixed] = -50.0
         own[fixed, tokens.labels[fixed]] = 0.0
         last: dict[str, int] = {}
-        repeats = []
+        repeats = list(tokens.mentions)
         for at, key in enumerate(tokens.keys):
             if key:
                 if key in last:

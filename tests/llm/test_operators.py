@@ -145,6 +145,20 @@ def test_personal_data_is_found_again_without_its_prefix(spark):
     assert clean.where("doc_id = 0").first().text == "Call [phone] now. Later call [phone] again."
 
 
+def test_numbers_are_found_again_in_other_groupings(spark):
+    cases = [("+1 (222) 555-0199", ["222-555-0199", "(222) 555-0199", "555 0199", "001 222 555 0199"]),
+             ("+33 6 12 34 56 78", ["06 12 34 56 78", "6 12 34 56 78", "0612345678", "33612345678"])]
+    texts = [f"Call {number} now. Later call {again} or ask." for number, others in cases for again in others]
+    texts += ["Call +1 (222) 555-0199 now. In 2019 we sold 12 34 56 78 and 222-555-0198 pieces."]
+    texts += [f"We sold {n} pieces, or 222-555-{1000 + n} or 12 34 56 78 in all." for n in range(30)]
+    docs = docs_of(spark, texts)
+    field = pii.train(docs)
+    found = {row.doc_id: [texts[row.doc_id][s.start : s.end] for s in row.spans if not s.by_pattern]
+             for row in pii.personal_data(docs, field).collect()}
+    expected = [[again] for _, others in cases for again in others]
+    assert [found[n] for n in range(len(texts))] == expected + [[]] * 31
+
+
 def test_languages_of_held_out_texts(spark):
     alphabets = {"aa": "abcde", "bb": "cdefg", "cc": "klmno"}
     chosen, rows = random.Random(7), []
