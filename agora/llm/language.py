@@ -10,6 +10,10 @@ language) and -1 (another) on the Nystroem features k(x, landmarks). Scoring
 is a product of matrices: the n-gram presence rows of a batch of texts times
 the landmarks' presence columns times the fitted weights. The last two do not
 depend on the text, so they are multiplied once.
+
+The regression only tells the known languages apart. Whether a text is in one
+of them at all shows in its mean kernel value with the chosen language's
+landmarks, compared with what labelled texts of like length have.
 """
 
 from __future__ import annotations
@@ -42,11 +46,17 @@ def _grams(text: str | None) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, the n-grams that occur in landmarks, and the weight of each n-gram for each language."""
+    """Languages, the n-grams that occur in landmarks, and the weight of each n-gram for each language.
+
+    ``means`` has each language's mean landmark, and ``usual`` the mean kernel
+    values that its texts have: points of n-gram count (log 2) and median value.
+    """
 
     languages: list[str]
     grams: np.ndarray
     weights: np.ndarray
+    means: np.ndarray
+    usual: list[tuple[np.ndarray, np.ndarray]]
 
     @cached_property
     def _columns(self) -> np.ndarray:
@@ -63,9 +73,32 @@ class LanguageModel:
             row[known[known >= 0]] = 1 / np.sqrt(max(len(found), 1))
         return rows
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        """For each text and language, the regression's value: near 1 for its language, near -1 for others."""
-        return self.presence(texts) @ self.weights
+    def scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and language, the regression's value and the likeness.
+
+        The value is near 1 for the text's language and near -1 for others. The
+        likeness is near 1 for a usual text of the language.
+        """
+        rows = self.presence(texts)
+        # Every n-gram present has the same entry, which tells how many the text has.
+        counts = -2 * np.log2(np.maximum(rows.max(axis=1, initial=0), 1e-6))
+        usual = [np.interp(counts, *points) for points in self.usual]
+        return rows @ self.weights, rows @ self.means / np.array(usual).reshape(len(self.languages), len(texts)).T
+
+
+def _usual_values(texts: list[str], marks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Median of the mean kernel value with ``marks`` by n-gram count, from whole texts and their beginnings."""
+    mean = np.zeros(_CODES, np.float32)
+    for found in map(_grams, marks):
+        mean[found] += 1 / np.sqrt(max(len(found), 1)) / len(marks)
+    sizes: dict[int, list[tuple[float, float]]] = {}
+    for text in texts:
+        for part in {text[:length] for length in (20, 40, 80, 160, 320, 640, len(text))}:
+            if len(found := _grams(part)):
+                count = np.log2(len(found))
+                sizes.setdefault(int(count), []).append((count, mean[found].sum() / np.sqrt(len(found))))
+    points = np.array([np.median(sizes[size], axis=0) for size in sorted(sizes)] or [(0.0, 1.0)])
+    return points[:, 0], np.maximum(points[:, 1], 1e-6)
 
 
 def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "lang", per_language: int = 400,
@@ -86,7 +119,8 @@ def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "lang
     languages = sorted({row.label for row in sample})
     marks = [row.text for row in sample if row.rank <= landmarks]
     grams = distinct(np.concatenate([np.empty(0, np.int32), *map(_grams, marks)]))
-    model = LanguageModel(languages, grams, np.zeros((len(grams), len(languages)), np.float32))
+    nothing = np.zeros((len(grams), len(languages)), np.float32)
+    model = LanguageModel(languages, grams, nothing, nothing, [])
     if not sample:
         return model
     marked = model.presence(marks)
@@ -96,17 +130,24 @@ def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "lang
     within = (marked @ marked.T).astype(np.float64)
     penalty = ridge * len(sample) * (within + 1e-3 * np.eye(len(marks)))
     solved = np.linalg.solve(features.T @ features + penalty, features.T @ target)
-    return LanguageModel(languages, grams, (marked.T @ solved).astype(np.float32))
+    owners = np.array([[row.label == language for language in languages] for row in sample if row.rank <= landmarks])
+    means = marked.T @ (owners / owners.sum(axis=0)).astype(np.float32)
+    usual = [_usual_values([row.text for row in sample if row.label == language],
+                           [row.text for row in sample if row.label == language and row.rank <= landmarks])
+             for language in languages]
+    return LanguageModel(languages, grams, (marked.T @ solved).astype(np.float32), means, usual)
 
 
 def predict(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every text: ``<id_col>, lang_pred, score``.
+    """The language of every text: ``<id_col>, lang_pred, score, likeness``.
 
     The score rises from 0 to 1 with the value of the chosen language's
-    regression. A null text and one without any letter get ``und`` and 0.
+    regression. The likeness is about 1 for usual texts of that language and
+    falls towards 0 for languages that the model does not know. A null text and
+    one without any letter get ``und`` and 0 for both.
     Whole texts count, whatever their length; equal texts get equal results.
     """
-    fitted = LanguageModel(model.languages, model.grams, model.weights)
+    fitted = LanguageModel(model.languages, model.grams, model.weights, model.means, model.usual)
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,14 +156,16 @@ def predict(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", te
         for batch in slices(batches, "text", _BATCH_BYTES):
             for part in (batch.slice(at, _BATCH_ROWS) for at in range(0, batch.num_rows, _BATCH_ROWS)):
                 texts = part.column("text").to_pylist()
-                values = known.scores(texts)
+                values, likeness = known.scores(texts)
                 unknown = np.array([not (text and known.languages and _LETTER.search(text)) for text in texts], bool)
                 best = np.where(unknown, -1, values.argmax(axis=1) if known.languages else -1)
+                like = np.where(unknown, 0.0, likeness[np.arange(len(texts)), best] if known.languages else 0.0)
                 top = np.where(unknown, -1.0, values.max(axis=1, initial=-1.0))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(names[best], pa.string()),
-                     pa.array(np.clip((top + 1) / 2, 0, 1), pa.float64())], [id_col, "lang_pred", "score"])
+                     pa.array(np.clip((top + 1) / 2, 0, 1), pa.float64()), pa.array(like, pa.float64())],
+                    [id_col, "lang_pred", "score", "likeness"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(run, f"{quoted(id_col)} {source.schema['id'].dataType.simpleString()}, "
-                                  "lang_pred string, score double")
+                                  "lang_pred string, score double, likeness double")
