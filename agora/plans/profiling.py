@@ -188,19 +188,13 @@ def anomaly_drilldown(raw: Raw) -> DataFrame:
         F.col("order_delivered_customer_date").isNotNull()
         & (F.col("order_approved_at").isNull() | F.col("order_delivered_carrier_date").isNull())
     )
-    c = raw.customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    r = raw.order_reviews.select("order_id", "review_id", "review_score", "review_creation_date")
-    p = raw.order_payments.select("order_id", "payment_sequential", "payment_type", "payment_value")
-    i = raw.order_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    pr = raw.products.select("product_id", "product_category_name")
-    s = raw.sellers.select("seller_id", "seller_city", "seller_state")
     return (
-        o.join(c, "customer_id", "left")
-        .join(r, "order_id", "left")
-        .join(p, "order_id", "left")
-        .join(i, "order_id", "left")
-        .join(pr, "product_id", "left")
-        .join(s, "seller_id", "left")
+        o.join(raw.customers, "customer_id", "left")
+        .join(raw.order_reviews, "order_id", "left")
+        .join(raw.order_payments, "order_id", "left")
+        .join(raw.order_items, "order_id", "left")
+        .join(raw.products, "product_id", "left")
+        .join(raw.sellers, "seller_id", "left")
     )
 
 

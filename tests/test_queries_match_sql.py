@@ -102,3 +102,17 @@ def test_query_matches_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
     """The same comparison on the copy with NULLs, repeated rows and repeated keys."""
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_anomalous_orders_come_with_all_their_detail(spark, sf001, duck001):
+    found = jobs.anomaly_drilldown(spark, sf001)
+    sql = f"""SELECT {", ".join(found.columns)} FROM orders_dataset LEFT JOIN customers_dataset USING (customer_id)
+        LEFT JOIN order_reviews_dataset USING (order_id) LEFT JOIN order_payments_dataset USING (order_id)
+        LEFT JOIN order_items_dataset USING (order_id) LEFT JOIN products_dataset USING (product_id)
+        LEFT JOIN sellers_dataset USING (seller_id) WHERE order_delivered_customer_date IS NOT NULL
+        AND (order_approved_at IS NULL OR order_delivered_carrier_date IS NULL)"""
+    assert {"customer_zip_code_prefix", "review_comment_title", "review_comment_message", "review_answer_timestamp",
+            "payment_installments", "shipping_limit_date", "product_name_lenght", "product_description_lenght",
+            "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
+            "seller_zip_code_prefix"} <= set(found.columns)
+    assert_same_rows(found, duck001, sql)
