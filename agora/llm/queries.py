@@ -1,7 +1,7 @@
 """Jobs over the training-data tables: one function of ``(spark, data_dir)`` each.
 
-``data_dir`` holds ``documents``, ``pages``, ``conversations`` and
-``benchmark`` as Parquet. Each job applies one operator to a whole table and
+``data_dir`` holds ``documents``, ``pages``, ``conversations``,
+``embeddings`` and ``benchmark`` as Parquet. Each job applies one operator to a whole table and
 returns a compact result for every row: counts, ids and digests.
 """
 
@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, decontamination, language, near_duplicates, outliers, pii, repeats, token_counts, warc
+from agora.llm import (
+    bpe,
+    decontamination,
+    exact_search,
+    language,
+    near_duplicates,
+    outliers,
+    pii,
+    repeats,
+    source_divergence,
+    token_counts,
+    warc,
+)
 from agora.llm.storage import new_folder
 
 
@@ -107,3 +119,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates: at least 85 % of four-word shingles in common."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    return exact_search.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their use of words, and the words that mark each."""
+    return source_divergence.source_divergence(table(spark, data_dir, "documents"))
