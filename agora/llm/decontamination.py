@@ -30,8 +30,9 @@ UNITS = (
     "month", "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros", "percent",
 )
 #: Each pattern and what takes its place, in this order. A name is a capitalised word inside a sentence.
+#: The pattern for numbers never steps back, so a list of any length needs no deeper stack.
 _RULES = (
-    (r"[0-9]+(?:[.,][0-9]+)*", NUMBER),
+    (r"[0-9]++(?:[.,][0-9]++)*+", NUMBER),
     (rf"(?<=\b0 )(?:{'|'.join(UNITS)})\b", UNIT),
     (r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}+", NAME),
     (r"[^\p{L}\p{N}\s]+", ""),
