@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +117,8 @@ def _tokens(text: str, found: list[Span]) -> _Tokens:
             word = inner[0].lower()
             digits = _NOT_DIGIT.sub("", word)
             checked = "=" if 16 <= len(digits) <= 19 and _luhn(digits) else ""
-            shapes.append(checked + re.sub("[^\\W0-9_]+", "a", re.sub("[0-9]", "9", word))[:40])
+            shape = checked + re.sub("[^\\W0-9_]+", "a", re.sub("[0-9]", "9", word))
+            shapes.append(shape if len(shape) <= 40 else blake2b(shape.encode(), digest_size=16).hexdigest())
             keys.append(word if "@" in word else digits if len(digits) >= 7 else "")
             numbers.append("" if "@" in word else digits)
     starts = np.array([start for start, _ in spans], np.int64)
@@ -163,16 +165,22 @@ class EntityField:
         right = np.concatenate([chain + 1, np.array([b for _, b in repeats], np.int64)])
         if fixed.all() or not len(left):
             return np.where(fixed, tokens.labels, own.argmax(axis=1))
-        pair = np.concatenate([np.broadcast_to(self.neighbours, (len(chain), labels, labels)),
-                               np.broadcast_to(self.repeated * np.eye(labels), (len(repeats), labels, labels))])
         source, target = np.concatenate([left, right]), np.concatenate([right, left])
-        pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(left))
+        again = self.repeated * np.eye(labels)
+        # Which potentials hold for which messages: both matrices forwards, then backwards.
+        kinds = [(self.neighbours, len(chain)), (again, len(repeats)), (self.neighbours.T, len(chain)),
+                 (again, len(repeats))]
         messages = np.zeros((len(source), labels))
         for _ in range(rounds):
             belief = own.copy()
             np.add.at(belief, target, messages)
-            update = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + pair, axis=1)
+            known = belief[source] - messages[back]
+            update, at = np.empty_like(messages), 0
+            for potentials, count_of_kind in kinds:
+                part = slice(at, at := at + count_of_kind)
+                for label in range(labels):
+                    update[part, label] = np.logaddexp.reduce(known[part] + potentials[:, label], axis=1)
             update -= update.max(axis=1, keepdims=True)
             change, messages = np.abs(update - messages).max(), (update + messages) / 2
             if change < 1e-2:
@@ -199,9 +207,12 @@ def added_spans(text: str, found: list[Span], field: EntityField) -> list[Span]:
 
 
 def train(docs: DataFrame, *, text_col: str = "text", examples: int = 1000) -> EntityField:
-    """Estimate the potentials from what the patterns find in at most ``examples`` texts, picked by a hash."""
-    text = F.col(text_col)
-    sample = docs.select(text.alias("text")).where(text.rlike("[0-9@]")).orderBy(F.xxhash64("text")).limit(examples)
+    """Estimate the potentials from what the patterns find in at most ``examples`` different texts, picked by a hash."""
+    texts = (docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
+             .withColumn("key", F.xxhash64("text")))
+    # Only the picked texts leave their tasks, however many tasks there are.
+    picked = texts.select("key").distinct().orderBy("key").limit(examples)
+    sample = texts.join(F.broadcast(picked), "key").dropDuplicates(["key"]).orderBy("key")
     shapes: dict[str, Counter] = {}
     size = len(KINDS) + 1
     pairs, totals = np.ones((size, size)), np.ones(size)
