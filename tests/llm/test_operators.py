@@ -242,3 +242,11 @@ def test_token_totals_follow_signed_batches(spark, ranks, tmp_path):
     assert token_counts.totals(spark, folder).first().tokens == 7
     token_counts.apply_batch(spark, folder, "deleted", removed=longer)
     assert token_counts.totals(spark, folder).count() == 0
+
+
+def test_benchmark_search_takes_very_long_lists_of_numbers(spark):
+    question = "a train leaves at 9 and travels 120 km before it stops in the next town"
+    items = spark.createDataFrame([("q", question)], "item_id string, text string")
+    texts = [",".join(["3"] * 300_000), " ".join(["12.5"] * 100_000) + " " + question]
+    found = decontamination.contaminated(docs_of(spark, texts), items).collect()
+    assert [row.doc_id for row in found] == [1]
