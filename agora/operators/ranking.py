@@ -1,50 +1,160 @@
-"""Ranking operators: exact n-tiles, global row numbers, latest row per key, top-k.
-
-SQL's ``ntile(n) OVER (ORDER BY …)`` has no partition, so Spark runs it in a
-single task. ``exact_ntiles`` keeps that plan only below a checked row count;
-above it, ranks are computed in a distributed way:
-
-1. range-partition on the full sort key and sort within partitions;
-2. cut lineage with a reliable checkpoint, so the sampled range boundaries are
-   fixed once (two evaluations of a sampled plan could disagree);
-3. count rows per partition (one small row per partition reaches the driver)
-   and turn the counts into running offsets;
-4. global rank = partition offset + position within the partition;
-5. the n-tile follows from the rank by arithmetic: with ``q = N div n`` and
-   ``r = N mod n`` the first ``r`` tiles hold ``q + 1`` rows, the rest ``q``.
-
-The sort key always ends with a unique column, so heavy ties in a metric are
-spread over many partitions and the result is deterministic.
+"""Ranking operators: exact n-tiles without a global sort, latest row per key, top-k.
+
+SQL's ``ntile(n) OVER (ORDER BY …)`` has no partition, so Spark would sort all
+rows in a single task. Only ``n - 1`` rows matter, though: those that start a
+tile. ``exact_ntiles`` selects them by their rank and then compares every row
+with them, which is a plain expression.
+
+``distributed_row_number`` numbers all rows: it range-partitions on the sort
+key, pins the partitions by a reliable checkpoint and adds the number of rows in
+all partitions before. One small row per partition reaches the driver.
+
+Selection of tiles keeps a range of keys around each wanted rank. As long as a range
+has too many rows to be looked at together, a sample of it gives a narrower
+range and a count tells how many rows lie before it. A few such rounds are
+enough for any number of rows, and a small table needs none.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from agora.session import checkpoint_dir
 
-# Largest input ranked inside one task. Sorting a few million narrow rows in
-# one task takes seconds; beyond this the distributed path takes over.
-SINGLE_TASK_MAX_ROWS = 2_000_000
-# Target rows per range partition in the distributed path.
+# Keys of a range that are sorted together, in one array.
+HELD_KEYS = 50_000
+# Keys sampled to narrow a range, on average.
+SAMPLED_KEYS = 10_000
+# Target rows per range partition when rows are numbered.
 ROWS_PER_PARTITION = 1_000_000
 
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
 
-def ntile_from_rank(rank0: Column, total: Column, n: int) -> Column:
-    """Tile (1-based) of a zero-based rank among ``total`` rows, as SQL ``ntile(n)``."""
-    q = F.floor(total / n).cast("long")
-    r = (total % n).cast("long")
-    big = r * (q + 1)
-    in_big = F.floor(rank0 / (q + 1)) + 1
-    in_small = r + F.floor((rank0 - big) / F.greatest(q, F.lit(1))) + 1
-    return F.when(rank0 < big, in_big).otherwise(in_small).cast("long")
+@dataclass
+class _Cut:
+    """A wanted row: the one with ``rank`` (from 0) by ``key``, known to lie from ``low`` to before ``high``."""
+
+    key: str
+    rank: int
+    inside: int
+    below: int = 0
+    low: Row | None = None
+    high: Row | None = None
+
+
+def _literal(rows: DataFrame, key: str, value: Row) -> Column:
+    """The value of a key as a constant of the same type."""
+    return F.struct(*(F.lit(part).cast(field.dataType).alias(field.name)
+                      for part, field in zip(value, rows.schema[key].dataType.fields, strict=True)))
+
+
+def _within(rows: DataFrame, cut: _Cut) -> Column:
+    held = F.lit(True)
+    if cut.low is not None:
+        held = held & (F.col(cut.key) >= _literal(rows, cut.key, cut.low))
+    if cut.high is not None:
+        held = held & (F.col(cut.key) < _literal(rows, cut.key, cut.high))
+    return held
+
+
+def _narrow(rows: DataFrame, cuts: list[_Cut], sampled: int, round_number: int) -> None:
+    """Give every cut a narrower range, from a sample of its present one."""
+    grain = 1 << 30
+    drawn = F.pmod(F.xxhash64(cuts[0].key, F.lit(round_number)), F.lit(grain))
+    samples = rows.agg(*(
+        F.array_sort(F.collect_list(F.when(
+            _within(rows, cut) & (drawn < F.lit(grain * min(1.0, sampled / cut.inside))), F.col(cut.key)))).alias(str(n))
+        for n, cut in enumerate(cuts))).first()
+    ranges = []
+    for cut, sample in zip(cuts, samples, strict=True):
+        # The rank is farther from its place in the sample with a probability below one in ten thousand.
+        margin = 2 * (len(sample) * (1 - len(sample) / cut.inside)) ** 0.5
+        place = (cut.rank - cut.below) / cut.inside * len(sample)
+        first, last = math.floor(place - margin), math.floor(place + margin) + 1
+        ranges.append((sample[first] if first >= 0 and sample else cut.low,
+                       sample[last] if last < len(sample) else cut.high))
+
+    def before(cut: _Cut, value: Row | None, otherwise: int) -> Column:
+        return F.lit(otherwise) if value is None else F.count_if(F.col(cut.key) < _literal(rows, cut.key, value))
+
+    counts = rows.agg(*(count.alias(f"{n}{side}") for n, (cut, (low, high)) in enumerate(zip(cuts, ranges, strict=True))
+                        for side, count in (("low", before(cut, low, 0)),
+                                            ("high", before(cut, high, cut.below + cut.inside))))).first()
+    for n, (cut, (low, high)) in enumerate(zip(cuts, ranges, strict=True)):
+        below_low, below_high, end = counts[f"{n}low"], counts[f"{n}high"], cut.below + cut.inside
+        if cut.rank < below_low:
+            cut.high, end = low, below_low
+        elif cut.rank >= below_high:
+            cut.low, cut.below = high, below_high
+        else:
+            cut.low, cut.below, cut.high, end = low, below_low, high, below_high
+        cut.inside = end - cut.below
+
+
+def tile_starts(rows: DataFrame, keys: Sequence[str], n: int, *, held: int = HELD_KEYS,
+                sampled: int = SAMPLED_KEYS) -> dict[str, list[Row]]:
+    """The first row's key of every tile but the first, for each of the struct columns ``keys``.
+
+    Keys are unique. Tiles without rows have no start.
+    """
+    def start(total: Column | int, tile: int) -> Column | int:
+        if isinstance(total, int):
+            return tile * (total // n) + min(tile, total % n)
+        return tile * F.floor(total / n) + F.least(F.lit(tile), total % n)
+
+    tiles = range(1, n)
+    ordered = rows.select(*keys).limit(held + 1).agg(
+        F.count(F.lit(1)).alias("total"), *(F.array_sort(F.collect_list(key)).alias(key) for key in keys))
+    few = ordered.select("total", *(F.get(key, start(F.col("total"), tile).cast("int")).alias(f"{key} {tile}")
+                                    for key in keys for tile in tiles)).first()
+    if few.total <= held:
+        return {key: [few[f"{key} {tile}"] for tile in tiles if few[f"{key} {tile}"] is not None] for key in keys}
+
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.select(*keys).checkpoint()
+    total, round_number, idle = rows.count(), 0, 0
+    cuts = [_Cut(key, start(total, tile), total) for key in keys for tile in tiles if start(total, tile) < total]
+    while wide := [cut for cut in cuts if cut.inside > held]:
+        before = [cut.inside for cut in wide]
+        _narrow(rows, wide, sampled, round_number := round_number + 1)
+        idle = idle + 1 if before == [cut.inside for cut in wide] else 0
+        if idle == 5:
+            raise ValueError("rows can't be told apart by their order; end it with a unique column")
+    found = rows.agg(*(F.get(F.array_sort(F.collect_list(F.when(_within(rows, cut), F.col(cut.key)))),
+                             F.lit(cut.rank - cut.below)).alias(str(at)) for at, cut in enumerate(cuts))).first()
+    return {key: [value for cut, value in zip(cuts, found, strict=True) if cut.key == key] for key in keys}
+
+
+def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[str]]], n: int, *, where: Column | None = None,
+                 held: int = HELD_KEYS, sampled: int = SAMPLED_KEYS) -> DataFrame:
+    """Add one ``ntile(n)`` column per ``(out, order_by)`` spec.
+
+    Each order ends with a column that is unique per row; NULLs come first.
+    With ``where``, tiles are computed over the rows meeting it and are NULL
+    elsewhere. The rows that start a tile are selected at once, and the returned
+    plan holds them as constants. At most ``held`` keys of a range are sorted
+    together; more rows need a checkpoint folder (``spark.checkpoint.dir``).
+    """
+    ranked = df if where is None else df.where(where)
+    keys = {out: F.struct(*(F.col(column).alias(f"k{at}") for at, column in enumerate(order_by)))
+            for out, order_by in specs}
+    rows = ranked.select(*(key.alias(out) for out, key in keys.items()))
+    starts = tile_starts(rows, list(keys), n, held=held, sampled=sampled)
+
+    def tile(out: str) -> Column:
+        passed = ((keys[out] >= _literal(rows, out, value)).cast("long") for value in starts[out])
+        number = reduce(lambda one, other: one + other, passed, F.lit(1).cast("long"))
+        return number if where is None else F.when(where, number)
+
+    return df.select("*", *(tile(out).alias(out) for out in keys))
 
 
 def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
@@ -88,51 +198,6 @@ def distributed_row_number(df: DataFrame, order_by: Sequence[str | Column], out:
     return ranked.withColumn(out, position).drop("_pos", "_pid", "_offset"), running
 
 
-def distributed_ntile(df: DataFrame, order_by: Sequence[str | Column], n: int, out: str, *,
-                      rows_per_partition: int = ROWS_PER_PARTITION, total_rows: int | None = None) -> DataFrame:
-    """Exact ``ntile(n)`` over ``order_by`` without a single-partition exchange."""
-    ranked, total = distributed_row_number(df, order_by, "_rank0", rows_per_partition=rows_per_partition,
-                                           total_rows=total_rows)
-    return ranked.withColumn(out, ntile_from_rank(F.col("_rank0"), F.lit(total), n)).drop("_rank0")
-
-
-def exact_ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[str | Column]]], n: int, *,
-                 where: Column | None = None,
-                 single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-                 rows_per_partition: int = ROWS_PER_PARTITION,
-                 row_bound: int | None = None) -> DataFrame:
-    """Add one ``ntile(n)`` column per ``(out, order_by)`` spec.
-
-    With ``where``, tiles are computed over the rows meeting it and are NULL
-    elsewhere, so one plan serves both the ranked subset and the rest.
-    Up to ``single_task_max_rows`` rows, Spark's own window runs in one bounded
-    task; above it each n-tile is computed with ``distributed_ntile``.
-    ``row_bound`` is a proven upper bound on the input's rows (for example the
-    row count of the table the input is grouped from); when it is small enough
-    the input is not counted at all.
-    """
-    if row_bound is not None and row_bound <= single_task_max_rows:
-        total = row_bound
-    else:
-        total = (df if where is None else df.where(where)).count()
-    if total <= single_task_max_rows:
-        out = df
-        flag = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-        for name, order_by in specs:
-            w = Window.partitionBy(flag).orderBy(*_order_cols(order_by))
-            out = out.withColumn(name, F.when(flag, F.ntile(n).over(w)).cast("long"))
-        return out
-    ranked = df if where is None else df.where(where)
-    for name, order_by in specs:
-        ranked = distributed_ntile(ranked, order_by, n, name, rows_per_partition=rows_per_partition)
-    if where is None:
-        return ranked
-    rest = df.where(~F.coalesce(where, F.lit(False)))
-    for name, _ in specs:
-        rest = rest.withColumn(name, F.lit(None).cast("long"))
-    return ranked.unionByName(rest)
-
-
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key, as one aggregate.
 

@@ -31,7 +31,7 @@ from agora.functions.rules import (
     rfm_segment,
     sales_tier,
 )
-from agora.operators.ranking import SINGLE_TASK_MAX_ROWS, exact_ntiles, latest_per_key
+from agora.operators.ranking import exact_ntiles, latest_per_key
 
 DEFAULT_AS_OF = dt.date(2018, 8, 31)
 
@@ -167,17 +167,14 @@ RFM_COLUMNS = ("recency_score", "frequency_score", "monetary_score", "rfm_score"
                "customer_tier")
 
 
-def score_customers(measures: DataFrame, *, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-                    people_bound: int | None = None) -> DataFrame:
+def score_customers(measures: DataFrame) -> DataFrame:
     """The customer measures with RFM scores, segment and tier attached (NULL when unscored).
 
     People with positive delivered revenue are ranked ascending on each metric,
     ties broken by person id, and cut into five buckets whose sizes differ by
     at most one, larger buckets first (SQL ``ntile(5)``). Recency scores
-    ``6 - bucket`` so that recent buyers score high. ``people_bound`` is an
-    upper bound on the number of people (the buyer-row count will do).
-    Scoring the full measures table keeps a single plan for both the scored
-    people and the rest, so the measures are computed once.
+    ``6 - bucket`` so that recent buyers score high. The people who start a
+    bucket are found right away; the returned plan only compares with them.
     """
     scored = F.col("customer_unique_id").isNotNull() & (F.col("total_revenue") > 0)
     tiles = exact_ntiles(
@@ -189,8 +186,6 @@ def score_customers(measures: DataFrame, *, single_task_max_rows: int = SINGLE_T
         ],
         5,
         where=scored,
-        single_task_max_rows=single_task_max_rows,
-        row_bound=people_bound,
     )
     r, f, m = (6 - F.col("_r")).cast("long"), F.col("_f"), F.col("_m")
     total = r + f + m

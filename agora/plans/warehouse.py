@@ -27,13 +27,11 @@ from agora.sources.tables import replace_table
 class Warehouse:
     """Lazily built models over one set of raw exports."""
 
-    def __init__(self, raw: Raw, *, as_of: dt.date = I.DEFAULT_AS_OF, built_at: dt.datetime | None = None,
-                 single_task_max_rows: int | None = None):
+    def __init__(self, raw: Raw, *, as_of: dt.date = I.DEFAULT_AS_OF, built_at: dt.datetime | None = None):
         self.raw = raw
         self.spark: SparkSession = raw.spark
         self.as_of = as_of
         self.built_at = built_at
-        self.single_task_max_rows = single_task_max_rows
 
     # staging ------------------------------------------------------------- #
     @cached_property
@@ -94,18 +92,10 @@ class Warehouse:
     def int_customer_orders(self) -> DataFrame:
         return I.customer_order_measures(self.order_enriched, self.as_of)
 
-    @cached_property
-    def people_bound(self) -> int:
-        """Upper bound on distinct people: the buyer-row count (a column-less scan)."""
-        return self.raw.customers.count()
-
     @cached_property
     def customer_scores(self) -> DataFrame:
         """Customer measures with RFM columns attached (NULL for unscored people)."""
-        kwargs = {}
-        if self.single_task_max_rows is not None:
-            kwargs["single_task_max_rows"] = self.single_task_max_rows
-        return I.score_customers(self.int_customer_orders, people_bound=self.people_bound, **kwargs)
+        return I.score_customers(self.int_customer_orders)
 
     @cached_property
     def int_rfm_scores(self) -> DataFrame:
