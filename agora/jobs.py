@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.plans import analytics as A
+from agora.plans import catalog, dashboard, refresh
 from agora.plans import operations as O
 from agora.plans import profiling as P
 from agora.plans import reports as R
@@ -327,6 +328,41 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(Warehouse(load_raw(spark, data_dir)), mode="table")
 
 
+def _published(spark: SparkSession, data_dir: str) -> Raw:
+    """The raw exports, once all models are published from them."""
+    if not refresh.is_published(spark, data_dir):
+        warehouse_build(spark, data_dir)
+    return load_raw(spark, data_dir)
+
+
+def model_refresh(spark: SparkSession, data_dir: str, model: str = "stg_orders") -> DataFrame:
+    """One published model and all that depends on it built again and tested; the rest stays as it is."""
+    return refresh.refresh(_published(spark, data_dir), model)
+
+
+def table_tests(spark: SparkSession, data_dir: str, table: str = "fct_orders") -> DataFrame:
+    """The declared data tests of one raw table or published model."""
+    return refresh.run_table_tests(_published(spark, data_dir), table)
+
+
+def catalog_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the raw tables and all published models."""
+    return catalog.catalog_overview(_published(spark, data_dir))
+
+
+def preview(spark: SparkSession, data_dir: str, layer: str, table: str) -> DataFrame:
+    """Ten rows of a table of any layer."""
+    return catalog.preview(_published(spark, data_dir), layer, table)
+
+
+def dashboard_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a snapshot of the star schema, then answer the whole dashboard from it alone."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS marts")
+    folder = f"{spark.catalog.getDatabase('marts').locationUri}/snapshots"
+    dashboard.publish_marts(_wh(spark, data_dir), folder)
+    return dashboard.dashboard(dashboard.open_marts(spark, folder))
+
+
 TESTED_MODELS = ("int_customer_orders", "int_rfm_scores", "int_product_performance", "int_seller_performance",
                  "dim_customers", "dim_products", "dim_sellers", "fct_orders", "fct_order_items")
 TESTED_RAW = ("customers_dataset", "orders_dataset", "order_items_dataset", "products_dataset", "sellers_dataset")

@@ -202,6 +202,12 @@ def score_customers(measures: DataFrame) -> DataFrame:
     )
 
 
+def with_scores(measures: DataFrame, rfm: DataFrame) -> DataFrame:
+    """What ``score_customers`` returns, from the measures and the finished RFM model."""
+    return measures.join(rfm.select("customer_unique_id", *RFM_COLUMNS), "customer_unique_id", "left").select(
+        *measures.columns, *RFM_COLUMNS)
+
+
 def rfm_scores(scores: DataFrame) -> DataFrame:
     """The scored people of ``score_customers`` in the RFM model's shape."""
     return scores.where(F.col("recency_score").isNotNull()).select(

@@ -6,8 +6,9 @@ Data tests
     rows), ``accepted_values`` (distinct non-NULL values outside a list) and
     ``relationships`` (child rows whose non-NULL key has no parent). A test
     passes when it returns no rows. ``run_data_tests`` evaluates a list of
-    tests, stores every test's violating rows as a table and reports one row
-    per test.
+    tests and reports one row per test. All ``not_null`` and
+    ``accepted_values`` tests of a table take one pass over it; only the rows
+    that fail a test are then looked up and stored.
 
 Quarantine
     Raw rows are checked against ordered rules; each bad row is set aside with
@@ -84,6 +85,14 @@ class DataTest:
     def name(self) -> str:
         return f"{self.kind}_{self.table}_{self.column}".lower()
 
+    def broken(self) -> Column | None:
+        """Whether a row fails the test, for kinds that judge every row by itself."""
+        if self.kind == "not_null":
+            return F.col(self.column).isNull()
+        if self.kind == "accepted_values":
+            return F.col(self.column).isNotNull() & ~F.col(self.column).isin(list(self.values))
+        return None
+
     def failures(self, tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[self.table]
         if self.kind == "unique":
@@ -157,27 +166,47 @@ WAREHOUSE_TESTS: tuple[DataTest, ...] = tuple(
 )
 
 
+def tests_of(tables: Iterable[str], tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> list[DataTest]:
+    """The declared tests of the given tables."""
+    chosen = set(tables)
+    return [test for test in tests if test.table in chosen]
+
+
+def _met_by_all_rows(df: DataFrame, tests: Sequence[DataTest]) -> set[DataTest]:
+    """Those of a table's row-by-row tests that no row fails, by one aggregate."""
+    counts = df.agg(*(F.count_if(test.broken()).alias(str(n)) for n, test in enumerate(tests))).first()
+    return {test for test, failing in zip(tests, counts, strict=True) if not failing}
+
+
 def run_data_tests(tables: dict[str, DataFrame], tests: Sequence[DataTest] = WAREHOUSE_TESTS, *,
                    store_database: str | None = "test_results", parallelism: int = 8) -> DataFrame:
-    """Evaluate ``tests``; store each test's violating rows; one result row per test.
+    """Evaluate ``tests``; store the violating rows of failing ones; one result row per test.
 
-    Failing rows are written as ``<store_database>.<test name>`` (replacing
-    earlier runs), several tests at a time, and counted from the stored table,
-    so each test's query runs once. With ``store_database=None`` the counts are
-    taken directly.
+    Failing rows are written as ``<store_database>.<test name>``, several tests
+    at a time, and counted from there. A passing test gets an empty table, so
+    that none shows failures of an earlier run. With ``store_database=None``
+    nothing is stored.
     """
     spark: SparkSession = next(iter(tables.values())).sparkSession
     if store_database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{store_database}`")
-
-    def run(test: DataTest) -> tuple:
-        failing = test.failures(tables)
-        if store_database:
-            failing = replace_table(failing, store_database, test.name)
-        n = failing.count()
-        return (test.table, test.column, test.kind, int(n), n == 0)
+    by_row: dict[str, list[DataTest]] = {}
+    for test in tests:
+        if test.broken() is not None:
+            by_row.setdefault(test.table, []).append(test)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        passed = set().union(*pool.map(lambda table: _met_by_all_rows(tables[table], by_row[table]), by_row))
+
+        def run(test: DataTest) -> tuple:
+            failing = test.failures(tables)
+            if test in passed:
+                failing = failing.limit(0)
+            if store_database:
+                failing = replace_table(failing, store_database, test.name)
+            n = 0 if test in passed else failing.count()
+            return (test.table, test.column, test.kind, int(n), n == 0)
+
         rows = list(pool.map(run, tests))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, check_name string, failures long, passed boolean")

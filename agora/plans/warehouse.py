@@ -12,6 +12,7 @@ counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,6 +166,12 @@ class Warehouse:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def use(self, name: str, saved: DataFrame) -> None:
+        """Let the models that are not built yet read ``saved`` instead of computing ``name``."""
+        self.__dict__[name] = saved
+        if name == "int_rfm_scores":
+            self.__dict__["customer_scores"] = I.with_scores(self.int_customer_orders, saved)
+
 
 _PLANS: dict[tuple, Warehouse] = {}
 
@@ -189,8 +196,8 @@ def warehouse(spark: SparkSession, data_dir: str, **kwargs) -> Warehouse:
 
 
 def publish(wh: Warehouse, *, mode: str = "table", layers: tuple[str, ...] = ("staging", "intermediate", "marts"),
-            prefix: str = "") -> DataFrame:
-    """Publish every model under its layer and return ``layer, model_name, row_count``.
+            prefix: str = "", models: Collection[str] | None = None) -> DataFrame:
+    """Publish every model, or those named in ``models``, under its layer: ``layer, model_name, row_count``.
 
     ``mode='table'`` writes each model as ``<layer>.<model>`` (replacing earlier
     builds, so a rerun gives the same tables). Later models read the published
@@ -202,12 +209,12 @@ def publish(wh: Warehouse, *, mode: str = "table", layers: tuple[str, ...] = ("s
     rows = []
     for layer in layers:
         for name in Warehouse.MODELS[layer]:
+            if models is not None and name not in models:
+                continue
             df = wh.model(name)
             if mode == "table":
-                replace_table(df, f"{prefix}{layer}", name)
-                published = spark.table(f"{prefix}{layer}.{name}")
-                # Downstream models read the saved table instead of recomputing.
-                wh.__dict__[name] = published
+                published = replace_table(df, f"{prefix}{layer}", name, source=wh.raw.data_dir)
+                wh.use(name, published)
                 count = published.count()
             elif mode == "view":
                 df.createOrReplaceTempView(f"{prefix}{layer}_{name}")

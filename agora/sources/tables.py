@@ -1,31 +1,54 @@
-"""Publishing of tables so that a rerun, also from a new session, simply replaces them."""
+"""Publishing of tables so that a rerun, also from a new session, simply replaces them.
+
+Each table remembers what it was built from, so that a job which goes on from
+published tables can tell whether they are the ones it needs.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
+def replace_table(df: DataFrame, database: str, name: str, *, source: str = "") -> DataFrame:
     """Write ``df`` as ``database.name`` in place of any earlier table and return the table.
 
     Every build goes to a folder of its own, and the table is pointed to it
     when all files are there. A build that fails leaves the earlier table as it
     was, and folders of earlier sessions or stopped runs are never in the way.
     Earlier builds stay on storage, so running readers keep their files.
+    ``source`` names what the table was built from, see ``table_source``.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    table = f"`{database}`.`{name}`"
     location = f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(location)
-    columns = [(field.name, field.dataType) for field in df.schema]
-    if spark.catalog.tableExists(table):
-        if [(field.name, field.dataType) for field in spark.table(table).schema] == columns:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(table)
-            return spark.table(table)
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=location, source="parquet", schema=df.schema)
+    return point_table(spark, database, name, location, df.schema, source=source)
+
+
+def point_table(spark: SparkSession, database: str, name: str, location: str, schema: StructType, *,
+                source: str = "") -> DataFrame:
+    """Make ``database.name`` the table of the Parquet files in ``location``, in place of any earlier table."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    table = f"`{database}`.`{name}`"
+    columns = [(field.name, field.dataType) for field in schema]
+    if spark.catalog.tableExists(table) and [
+            (field.name, field.dataType) for field in spark.table(table).schema] == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+    value = source.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('built_from' = '{value}')")
     return spark.table(table)
+
+
+def table_source(spark: SparkSession, database: str, name: str) -> str | None:
+    """What ``database.name`` was built from; None if there is no such table."""
+    table = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(table):
+        return None
+    return {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("built_from", "")
