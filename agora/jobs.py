@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agora.plans import analytics as A
 from agora.plans import catalog, dashboard, refresh
+from agora.plans import marts as M
 from agora.plans import operations as O
 from agora.plans import profiling as P
 from agora.plans import reports as R
@@ -63,6 +64,11 @@ def fct_order_items_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(_wh(spark, data_dir).fct_order_items, "marts", "fct_order_items")
 
 
+def fct_reviews_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return _publish(M.fct_reviews(wh.stg_order_reviews, wh.stg_orders, wh.stg_customers), "marts", "fct_reviews")
+
+
 def dim_customers_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(_wh(spark, data_dir).dim_customers, "marts", "dim_customers")
 
@@ -540,3 +546,20 @@ def seller_response_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.geolocation_outliers(load_raw(spark, data_dir).geolocation)
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return O.customer_address_history(wh.stg_orders, wh.stg_customers)
+
+
+def city_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return O.city_supply_demand(wh.stg_orders, wh.stg_customers, wh.stg_sellers, wh.fct_order_items)
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import delivery_risk
+
+    wh = _wh(spark, data_dir)
+    return delivery_risk.late_delivery_risk(wh.stg_orders, wh.stg_customers, wh.stg_order_items, wh.stg_sellers)

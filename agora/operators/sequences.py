@@ -1,4 +1,4 @@
-"""Per-entity sequence operators: previous row and gap-based sessions.
+"""Per-entity sequence operators: previous row, gap-based sessions and periods of equal values.
 
 Both are window computations over each entity's rows in time order. A window
 partitioned by entity would put a very active one into a single task, so the
@@ -120,3 +120,41 @@ def gap_sessions(df: DataFrame, entity: str, ts: str, key: str, value: str, gap_
         F.count(F.lit(1)).alias("order_count"),
         sum_money(value).alias("revenue"),
     ).drop("_session")
+
+
+def value_periods(df: DataFrame, entity: str, order: Sequence[str], values: Sequence[str], *,
+                  rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Runs of equal ``values`` in every entity's sequence.
+
+    Returns ``entity, period_no, *values, valid_from, valid_to, rows``. A period
+    starts with the entity's first row and wherever a value differs from the
+    row before (NULL equals NULL), so returning to earlier values starts a new
+    one. ``valid_from`` is the first ``order`` column of its first row and
+    ``valid_to`` that of the next period, NULL for the last.
+
+    Periods are numbered over all entities at once. Rows are then grouped by
+    period, which combines before the shuffle, however long one is.
+    """
+    held = [entity, *values]
+    ranged = _ranged(df, entity, order, rows_per_partition)
+    w = Window.partitionBy("_pid").orderBy("_pos")
+    row = F.struct(*held)
+    starts = (~row.eqNullSafe(F.lag(row).over(w))).cast("long")
+    local = ranged.withColumn("_start", starts).withColumn(
+        "_period", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = {r["_pid"]: r["n"] for r in local.groupBy("_pid").agg(F.max("_period").alias("n")).collect()}
+    before, offsets, previous = 0, [], None
+    for b in _boundaries(ranged, entity, values):
+        # The first row of a partition counted as a start; it is none if the last row before is equal.
+        if previous is not None and all(previous[name] == b["first"][name] for name in held):
+            before -= 1
+        offsets.append((b["_pid"], before))
+        before, previous = before + counts[b["_pid"]], b["last"]
+    # One row per partition: a bounded table, safe to broadcast.
+    offset = F.broadcast(df.sparkSession.createDataFrame(offsets, "_pid long, _before long"))
+    periods = (local.join(offset, "_pid").groupBy(*held, (F.col("_period") + F.col("_before")).alias("_period"))
+               .agg(F.min(order[0]).alias("valid_from"), F.count("*").alias("rows")).checkpoint())
+    first = periods.groupBy(entity).agg(F.min("_period").alias("_first"))
+    following = periods.select(entity, (F.col("_period") - 1).alias("_period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(first, entity).join(following, [entity, "_period"], "left").select(
+        entity, (F.col("_period") - F.col("_first") + 1).alias("period_no"), *values, "valid_from", "valid_to", "rows")

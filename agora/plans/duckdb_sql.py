@@ -726,3 +726,55 @@ SELECT customer_unique_id, city, state, zip_code_prefix FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY customer_id DESC) AS rn
     FROM stg_customers WHERE customer_unique_id IS NOT NULL) WHERE rn = 1
 """)
+
+# --------------------------------------------------------------------------- #
+# Reviews, addresses and cities
+# --------------------------------------------------------------------------- #
+FCT_REVIEWS = _with(("stg_orders", "stg_customers", "stg_reviews"), """
+SELECT r.review_id, r.order_id AS order_key, c.customer_unique_id AS customer_key,
+       CAST(r.created_at AS DATE) AS review_date_key, o.order_status, r.review_score, r.sentiment, r.has_comment,
+       r.created_at AS reviewed_at, r.answered_at,
+       datediff('day', CAST(r.created_at AS DATE), CAST(r.answered_at AS DATE)) AS days_to_answer,
+       datediff('day', CAST(o.customer_delivered_at AS DATE), CAST(r.created_at AS DATE)) AS days_after_delivery,
+       o.is_late_delivery,
+       row_number() OVER (PARTITION BY r.order_id ORDER BY r.created_at DESC, r.review_id DESC) = 1 AS is_latest,
+       now() AS created_at
+FROM stg_reviews r JOIN stg_orders o USING (order_id) LEFT JOIN stg_customers c USING (customer_id)
+""")
+CUSTOMER_ADDRESS_HISTORY = _with(("stg_orders", "stg_customers"), """
+, used AS (
+    SELECT customer_unique_id AS customer_key, zip_code_prefix, state, purchased_at, order_id,
+           lag((zip_code_prefix, state)) OVER person IS DISTINCT FROM (zip_code_prefix, state) AS moved
+    FROM stg_orders JOIN stg_customers USING (customer_id)
+    WINDOW person AS (PARTITION BY customer_unique_id ORDER BY purchased_at, order_id)),
+numbered AS (
+    SELECT *, sum(CAST(moved AS INT)) OVER (PARTITION BY customer_key ORDER BY purchased_at, order_id) AS address_no
+    FROM used),
+periods AS (
+    SELECT customer_key, address_no, zip_code_prefix, state, min(purchased_at) AS valid_from, count(*) AS order_count
+    FROM numbered GROUP BY ALL)
+SELECT customer_key, CAST(address_no AS BIGINT) AS address_no, zip_code_prefix, state, valid_from,
+       lead(valid_from) OVER later AS valid_to, order_count, lead(valid_from) OVER later IS NULL AS is_current
+FROM periods WINDOW later AS (PARTITION BY customer_key ORDER BY address_no)
+""".lstrip())
+_PLACE = """nullif(regexp_replace(trim(regexp_replace(strip_accents(lower({})), '\\s+', ' ', 'g')),
+                                 ' / [a-z]{{2}}$', ''), '')"""
+CITY_SUPPLY_DEMAND = _with(_FCT_ITEMS + ("stg_sellers",), f"""
+, places AS (SELECT state, {_PLACE.format("city")} AS city FROM stg_customers
+             UNION SELECT state, {_PLACE.format("city")} FROM stg_sellers),
+bought AS (
+    SELECT c.state, {_PLACE.format("c.city")} AS city, count(DISTINCT customer_unique_id) AS buyers,
+           count(DISTINCT order_key) AS orders, round(sum(total_price), 2) AS bought_value
+    FROM fct_order_items i JOIN stg_orders o ON o.order_id = i.order_key JOIN stg_customers c USING (customer_id)
+    WHERE i.order_status = 'delivered' GROUP BY 1, 2),
+sold AS (
+    SELECT s.state, {_PLACE.format("s.city")} AS city, count(DISTINCT s.seller_id) AS sellers,
+           round(sum(total_price), 2) AS sold_value
+    FROM stg_sellers s LEFT JOIN fct_order_items i ON i.seller_key = s.seller_id AND i.order_status = 'delivered'
+    GROUP BY 1, 2)
+SELECT p.state, p.city, coalesce(buyers, 0) AS buyers, coalesce(orders, 0) AS orders,
+       coalesce(bought_value, 0) AS bought_value, coalesce(sellers, 0) AS sellers, coalesce(sold_value, 0) AS sold_value
+FROM places p
+LEFT JOIN bought b ON b.state IS NOT DISTINCT FROM p.state AND b.city IS NOT DISTINCT FROM p.city
+LEFT JOIN sold s ON s.state IS NOT DISTINCT FROM p.state AND s.city IS NOT DISTINCT FROM p.city
+""".lstrip())

@@ -113,6 +113,36 @@ def fct_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
     )
 
 
+def fct_reviews(reviews: DataFrame, orders: DataFrame, customers: DataFrame,
+                built_at: dt.datetime | None = None) -> DataFrame:
+    """One row per review of a known order, with its buyer, answer time and delivery context.
+
+    ``is_latest`` marks the newest review of each order, ties by the greatest
+    id. It comes from a maximum per order, which combines before the shuffle.
+    """
+    newest = reviews.groupBy("order_id").agg(F.max(F.struct("created_at", "review_id")).alias("newest"))
+    people = customers.select("customer_id", F.col("customer_unique_id").alias("customer_key"))
+    context = orders.join(people, "customer_id", "left").select(
+        "order_id", "customer_key", "order_status", "customer_delivered_at", "is_late_delivery")
+    return reviews.join(newest, "order_id").join(context, "order_id").select(
+        "review_id",
+        F.col("order_id").alias("order_key"),
+        "customer_key",
+        F.to_date("created_at").alias("review_date_key"),
+        "order_status",
+        "review_score",
+        "sentiment",
+        "has_comment",
+        F.col("created_at").alias("reviewed_at"),
+        "answered_at",
+        calendar_days("answered_at", "created_at").alias("days_to_answer"),
+        calendar_days("created_at", "customer_delivered_at").alias("days_after_delivery"),
+        "is_late_delivery",
+        (F.struct("created_at", "review_id") == F.col("newest")).alias("is_latest"),
+        built_at_col(built_at),
+    )
+
+
 def dim_customers(representative: DataFrame, scores: DataFrame, built_at: dt.datetime | None = None) -> DataFrame:
     """One row per person: representative address, lifetime measures, RFM and flags.
 

@@ -76,6 +76,9 @@ CASES = {
     "order_payment_totals": (jobs.order_payment_totals, SQL.ORDER_PAYMENT_TOTALS),
     "latest_review": (jobs.latest_review, SQL.LATEST_REVIEW),
     "representative_customer": (jobs.representative_customer, SQL.REPRESENTATIVE_CUSTOMER),
+    "fct_reviews_build": (jobs.fct_reviews_build, SQL.FCT_REVIEWS),
+    "customer_address_history": (jobs.customer_address_history, SQL.CUSTOMER_ADDRESS_HISTORY),
+    "city_supply_demand": (jobs.city_supply_demand, SQL.CITY_SUPPLY_DEMAND),
 }
 
 

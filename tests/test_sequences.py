@@ -7,7 +7,9 @@ import random
 
 import pytest
 
-from agora.operators.sequences import gap_sessions, previous_in_sequence
+from pyspark.sql import functions as F
+
+from agora.operators.sequences import gap_sessions, previous_in_sequence, value_periods
 
 
 def events(spark):
@@ -68,3 +70,20 @@ def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
                                 "person string, order_key string, ts timestamp_ntz, value double")
     assert [r["order_count"] for r in gap_sessions(two, "person", "ts", "order_key", "value", gap)
             .orderBy("session_start").collect()] == [2, 1]
+
+
+@pytest.mark.parametrize("rows_per_partition", [50, 1_000_000])
+def test_periods_of_equal_values(spark, rows_per_partition):
+    df = events(spark).select("*", F.when(F.crc32("order_key") % 5 > 0, F.floor(F.dayofyear("ts") / 60)).alias("home"))
+    expected = set()
+    for person, rows in by_person(df).items():
+        runs = []
+        for row in rows:
+            if not runs or runs[-1][0] != row["home"]:
+                runs.append([row["home"], row["ts"], 0])
+            runs[-1][2] += 1
+        ends = [start for _, start, _ in runs[1:]] + [None]
+        expected |= {(person, n, home, start, end, count)
+                     for n, ((home, start, count), end) in enumerate(zip(runs, ends, strict=True), 1)}
+    found = value_periods(df, "person", ["ts", "order_key"], ["home"], rows_per_partition=rows_per_partition).collect()
+    assert len(found) == len(expected) and {tuple(row) for row in found} == expected
