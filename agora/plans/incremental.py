@@ -1,20 +1,22 @@
 """Incremental maintenance of the order fact.
 
-``build_versioned`` writes the first version of a table into a folder of its
-own and registers the table there. ``upsert_fct_orders`` merges a later batch:
+The table is partitioned by purchase month, and every month has a folder of its
+own. ``build_versioned`` writes the first version. ``upsert_fct_orders`` merges
+a later batch:
 
 1. the affected orders are every order touched by the batch (new or changed
    orders, items, payments or reviews, and orders of changed buyer rows);
 2. their fact rows are recomputed from the complete sources, restricted to
    those orders by semi joins, so the work scales with the batch, not with
    history;
-3. the new version is the current table without the affected keys plus the
-   recomputed rows, written to a fresh folder;
-4. the table is repointed to that folder in one catalog operation.
-
-A stop before step 4 leaves the previous version in place, and running the
-merge again recomputes the same rows, so the merge is idempotent and
-restartable and never duplicates an order key.
+3. months with an affected order are written again, to a fresh folder: their
+   present rows without the affected keys plus the recomputed rows;
+4. each of these months is pointed to its new files. All others keep theirs.
+
+A stop before step 4 leaves the table as it was. A stop during step 4 leaves
+some months new and others old, all of them whole. Running the merge again
+recomputes the same rows, so it is idempotent and restartable and never
+duplicates an order key.
 """
 
 from __future__ import annotations
@@ -29,9 +31,26 @@ from agora.plans.warehouse import Warehouse
 from agora.sources.raw import Raw, raw_from_frames
 from agora.sources.schemas import TABLES
 
+MONTH = "order_month"
+
+
+def _by_month(fct_orders: DataFrame) -> DataFrame:
+    return fct_orders.withColumn(MONTH, F.coalesce(F.date_format("purchased_at", "yyyy-MM"), F.lit("unknown")))
+
 
-def _new_version(root: str) -> str:
-    return os.path.join(root, f"v-{uuid.uuid4().hex}")
+def _write_months(rows: DataFrame, root: str) -> dict[str, str]:
+    """Write rows into a fresh folder and return the folder of every month that has any."""
+    spark, version = rows.sparkSession, os.path.join(root, f"v-{uuid.uuid4().hex}")
+    rows.write.partitionBy(MONTH).parquet(version)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{MONTH}=*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [status.getPath() for status in found or ()]
+    return {folder.getName().removeprefix(f"{MONTH}="): folder.toString() for folder in folders}
+
+
+def _read(spark: SparkSession, table: str) -> DataFrame:
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop(MONTH)
 
 
 def build_versioned(df: DataFrame, table: str, root: str) -> DataFrame:
@@ -40,11 +59,14 @@ def build_versioned(df: DataFrame, table: str, root: str) -> DataFrame:
     database = table.split(".")[0] if "." in table else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    location = _new_version(root)
-    df.write.mode("overwrite").parquet(location)
+    rows = _by_month(df)
+    folders = _write_months(rows, root)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    return spark.table(table)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({MONTH}) LOCATION '{root}/months'")
+    for month, folder in folders.items():
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({MONTH} = '{month}') LOCATION '{folder}'")
+    return _read(spark, table)
 
 
 def affected_orders(sources: Raw, changed: Raw) -> DataFrame:
@@ -77,12 +99,22 @@ def _restricted(sources: Raw, orders: DataFrame) -> Raw:
 def upsert_fct_orders(spark: SparkSession, table: str, root: str, sources: Raw, changed: Raw) -> DataFrame:
     """Merge the orders touched by ``changed`` into the order fact ``table``, by order key."""
     keys = affected_orders(sources, changed)
-    recomputed = Warehouse(_restricted(sources, keys)).fct_orders
+    order_keys = keys.withColumnRenamed("order_id", "order_key")
+    recomputed = _by_month(Warehouse(_restricted(sources, keys)).fct_orders)
     current = spark.table(table)
-    merged = current.join(keys.withColumnRenamed("order_id", "order_key"), "order_key", "left_anti").unionByName(
-        recomputed)
-    location = _new_version(root)
-    merged.write.mode("overwrite").parquet(location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    new_months = sources.orders.join(keys, "order_id", "left_semi").select(
+        F.col("order_purchase_timestamp").alias("purchased_at"))
+    touched = [row[MONTH] for row in _by_month(new_months).select(MONTH).union(
+        current.join(order_keys, "order_key", "left_semi").select(MONTH)).distinct().collect()]
+    kept = current.where(F.col(MONTH).isin(touched)).join(order_keys, "order_key", "left_anti")
+    folders = _write_months(kept.unionByName(recomputed), root)
+    present = {row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for month in touched:
+        part = f"PARTITION ({MONTH} = '{month}')"
+        if month not in folders:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {part}")
+        elif month in present:
+            spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{folders[month]}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD {part} LOCATION '{folders[month]}'")
+    return _read(spark, table)

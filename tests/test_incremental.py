@@ -49,3 +49,33 @@ def test_merge_equals_full_build_and_repeats_cleanly(spark):
     assert once.where("order_key = 'o1'").first()["review_score"] == 2
     twice = upsert_fct_orders(spark, table, root, everything, changes).drop("created_at")
     assert twice.exceptAll(expected).count() == 0 and expected.exceptAll(twice).count() == 0
+
+
+def files_by_month(spark, table) -> dict[str, set[str]]:
+    rows = spark.table(table).select("order_month", "_metadata.file_path").distinct().collect()
+    return {month: {row.file_path for row in rows if row.order_month == month} for month in {row.order_month for row in rows}}
+
+
+def test_merge_rewrites_only_months_with_changed_orders(spark):
+    rows = base_frames()
+    root, table = tempfile.mkdtemp(prefix="fct-"), "incremental_months.fct_orders"
+    build_versioned(Warehouse(raw_of(spark, rows)).fct_orders, table, root)
+    before = files_by_month(spark, table)
+    assert set(before) == {"2018-01", "2018-02", "2018-03", "2018-09"}
+    # A made-up late review of an order in March, and a made-up order in a month without any.
+    late = ("r9", "o4", 4, None, None, dt.datetime(2018, 4, 1), None)
+    added = ("o9", "c3", "created", dt.datetime(2018, 12, 1), None, None, None, dt.datetime(2018, 12, 20))
+    changes = {name: [] for name in rows} | {"order_reviews_dataset": [late], "orders_dataset": [added]}
+    rows["order_reviews_dataset"].append(late)
+    rows["orders_dataset"].append(added)
+    merged = upsert_fct_orders(spark, table, root, raw_of(spark, rows), raw_of(spark, changes))
+    assert merged.where("order_key = 'o4'").first()["review_score"] == 4 and merged.count() == 5
+    after = files_by_month(spark, table)
+    assert {month for month in after if after[month] != before.get(month)} == {"2018-03", "2018-12"}
+
+    # An order whose purchase is corrected moves to its other month.
+    moved = (*added[:3], dt.datetime(2018, 9, 30), *added[4:])
+    rows["orders_dataset"][-1] = moved
+    merged = upsert_fct_orders(spark, table, root, raw_of(spark, rows),
+                               raw_of(spark, {name: [] for name in rows} | {"orders_dataset": [moved]}))
+    assert merged.count() == 5 and set(files_by_month(spark, table)) == set(before)
