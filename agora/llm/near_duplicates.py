@@ -2,20 +2,23 @@
 
 The Jaccard distance is a metric, so distances to a few pivots bound all
 others. Between most documents it is simply 1, which no pivot can divide, so
-documents first form regions around shingles: two similar documents always
-share one of their rarest few. In each region some documents become pivots and
-every other one is measured against them:
-
-* Documents within reach of a pivot join its group.
-* A region whose documents are all in one group is done.
-* In the others, a document deep inside a pivot's cell is left out: by the
-  triangle inequality no document of another group can be near it. The
-  boundary and everything outside form the region of the next level, which is
-  divided in the same way around new pivots.
-
-No pair inside a group is compared once both are in it, so a group of
-thousands of near copies costs a few comparisons for each, and no similar pair
-between groups is missed. Copies with equal shingles are handled as one.
+documents first form regions. Two similar documents always share one of their
+rarest few shingles, and their shingles fall into hash classes in similar
+numbers. Documents for which both holds are joined, and what is connected in
+this way is a region; most documents are in none.
+
+Each region is then divided around pivots:
+
+* A document similar to a pivot joins its group.
+* Every document belongs to the cell of its nearest pivot. It is also copied to
+  each cell whose pivot is hardly farther: by the triangle inequality, no
+  document of any other cell can be similar to it.
+* Cells are divided again in the same way. One whose documents are all in one
+  group is done, and one that pivots can't divide is compared directly.
+
+So a group of thousands of near copies costs a few comparisons for each, and no
+similar pair is missed. Copies with equal shingles are handled as one. A region
+too large for one task is cut into blocks, and all pairs of blocks are searched.
 """
 
 from __future__ import annotations
@@ -26,18 +29,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.arrow import arrow_schema, slices
-from agora.llm.hashing import distinct, shingles
-from agora.llm.storage import saved
+from agora.llm.hashing import shingles
+from agora.llm.storage import saved, small
 from agora.operators.graph import connected_components
 
 #: Counters of the shingle frequencies; a fixed size that every task can hold.
 _COUNTERS = 1 << 20
 _CLASSES = 64
 _PIVOTS = 8
+#: Documents that share a shingle are compared by their classes up to this number, and taken as one region beyond.
+_COMPARED = 256
+#: Shingles of a region that a task holds for each of two blocks.
+_BLOCK_SHINGLES = 2_000_000
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
@@ -80,7 +87,7 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
 def _describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Each document's number of shingles, digest of all, rarest ones, and how many fall in each hash class."""
     frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, words))
-    out_type = "id long, size int, kind binary, rarest array<long>, classes array<smallint>"
+    out_type = "id long, size int, kind binary, rarest array<long>, classes binary"
     schema = arrow_schema(out_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +101,7 @@ def _describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 order = np.lexsort((own, counts[own % np.uint64(_COUNTERS)]))[:least]
                 classes = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=_CLASSES)
                 rows.append((document, len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(),
-                             own[order].view(np.int64), np.minimum(classes, 32767).astype(np.int16)))
+                             own[order].view(np.int64), np.minimum(classes, 32767).astype("<i2").tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind.type) for values, kind in zip(zip(*rows, strict=True), schema, strict=True)],
                 schema=schema)
@@ -102,80 +109,147 @@ def _describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return saved(texts.mapInArrow(run, out_type), "shingle-sets")
 
 
-def _measured(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Add ``shared``, the number of shingles that documents ``a`` and ``b`` have in common."""
+def _alike(postings: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect, for each shingle, the documents whose sizes and classes allow a similar pair.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, own = None, np.empty(0, np.uint64)
-        for batch in slices(batches, "text_b", 8 << 20):
-            shared = []
-            for a, text_a, text_b in zip(batch.column("a").to_pylist(), batch.column("text_a"),
-                                         batch.column("text_b"), strict=True):
-                if a != last:
-                    last, own = a, shingles(text_a.as_buffer(), words)
-                other = shingles(text_b.as_buffer(), words)
-                shared.append(len(own) + len(other) - len(distinct(np.concatenate([own, other]))))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("a", "b", "total", "bound")), pa.array(shared, pa.int32())],
-                ["a", "b", "total", "bound", "shared"])
-
-    both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
-    return both.mapInArrow(run, "a long, b long, total int, bound double, shared int")
+    ``postings`` has ``token, id, size, classes``, up to ``_COMPARED`` rows for a token.
+    """
 
+    def links(tokens: np.ndarray, ids: np.ndarray, sizes: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
+        firsts, seconds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for lag in range(1, _COMPARED):
+            rows = np.flatnonzero(tokens[lag:] == tokens[:-lag])
+            if not len(rows):
+                break
+            change = np.abs(classes[rows] - classes[rows + lag]).sum(axis=1, dtype=np.int64)
+            near = change * (100 + percent) <= (sizes[rows] + sizes[rows + lag]) * (100 - percent)
+            firsts.append(rows[near])
+            seconds.append(rows[near] + lag)
+        first, second = np.concatenate(firsts), np.concatenate(seconds)
+        label = np.arange(len(ids))
+        while True:
+            least = label.copy()
+            np.minimum.at(least, first, label[second])
+            np.minimum.at(least, second, label[first])
+            least = least[least]
+            if (least == label).all():
+                break
+            label = least
+        joined = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[label[joined]]), pa.array(ids[joined])], ["a", "b"])
 
-def _size_bound(one: str, other: str) -> Column:
-    """A distance that sets of these sizes have at least."""
-    return 1 - F.least(one, other) / F.greatest(one, other)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            classes = np.frombuffer(b"".join(batch.column("classes").to_pylist()), "<i2").reshape(-1, _CLASSES)
+            rows = [*(batch.column(name).to_numpy() for name in ("token", "id", "size")), classes.astype(np.int32)]
+            rows = [np.concatenate(pair) for pair in zip(held, rows, strict=True)] if held else rows
+            # The last token may go on in the next batch.
+            whole = int(np.searchsorted(rows[0], rows[0][-1])) if batch.num_rows else 0
+            if whole:
+                yield links(*(part[:whole] for part in rows))
+            held = [part[whole:] for part in rows]
+        if held:
+            yield links(*held)
+
+    return (postings.select("token", "id", F.col("size").cast("long").alias("size"), "classes")
+            .repartition("token").sortWithinPartitions("token").mapInArrow(run, "a long, b long"))
+
+
+class _Region:
+    """The documents of a region and the groups found among them so far."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        tokens, self.tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.sizes = np.array([len(own) for own in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.marked = np.zeros(len(tokens), bool)
+        self.percent, self.window = percent, 2 * (1 - percent / 100) + 1e-9
+        self.groups = np.arange(len(sets))
+        self.links: list[tuple[int, int]] = []
+
+    def compare(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Distances from one document to others; similar ones join its group."""
+        own = self.tokens[self.starts[one] : self.starts[one] + self.sizes[one]]
+        self.marked[own] = True
+        sizes = self.sizes[others]
+        first = np.cumsum(sizes) - sizes
+        places = np.arange(sizes.sum()) + np.repeat(self.starts[others] - first, sizes)
+        shared = np.add.reduceat(self.marked[self.tokens[places]], first, dtype=np.int64)
+        self.marked[own] = False
+        union = sizes + self.sizes[one] - shared
+        for other in others[100 * shared >= self.percent * union].tolist():
+            if self.groups[other] != self.groups[one]:
+                self.links.append((one, other))
+                self.groups[self.groups == self.groups[other]] = self.groups[one]
+        return 1 - shared / union
+
+    def divide(self, inside: np.ndarray, copied: np.ndarray) -> None:
+        """Find all similar pairs of a document inside a cell with any other one inside or copied to it."""
+        cells = [(inside, copied)]
+        while cells:
+            inside, copied = cells.pop()
+            members = np.concatenate([inside, copied])
+            _, first = np.unique(self.groups[inside], return_index=True)
+            if len(first) == 1 and (self.groups[members] == self.groups[inside[0]]).all():
+                continue
+            if len(members) <= 4 * _PIVOTS:
+                self._search(inside, members)
+                continue
+            # A group gives one pivot, however large it is.
+            pivots = inside[first[np.linspace(0, len(first) - 1, min(_PIVOTS, len(first))).astype(int)]]
+            distances = np.stack([self.compare(pivot, members) for pivot in pivots.tolist()])
+            within = distances <= distances.min(axis=0) + self.window
+            nearest = distances[:, : len(inside)].argmin(axis=0)
+            for cell in range(len(pivots)):
+                home = nearest == cell
+                near = within[cell].copy()
+                near[: len(inside)] &= ~home
+                if not home.any():
+                    continue
+                if home.sum() + near.sum() > 0.7 * len(members):
+                    self._search(inside[home], np.concatenate([inside[home], members[near]]))
+                else:
+                    cells.append((inside[home], members[near]))
+
+    def _search(self, inside: np.ndarray, members: np.ndarray) -> None:
+        for one in inside.tolist():
+            sizes = self.sizes[members]
+            fitting = 100 * np.minimum(sizes, self.sizes[one]) >= self.percent * np.maximum(sizes, self.sizes[one])
+            others = members[fitting & (self.groups[members] != self.groups[one])]
+            if len(others):
+                self.compare(one, others)
+
+
+def _similar(regions: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar documents of each region (``id, label``)."""
+    sized = regions.join(regions.groupBy("label").agg(
+        F.ceil(F.sum("size") / _BLOCK_SHINGLES).alias("blocks")), "label")
+    members = saved(sized.select("id", "label", "blocks"), "region-members")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 4 << 20):
+            own = [shingles(text.as_buffer(), words).tobytes() for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("id", "label", "blocks")), pa.array(own, pa.binary())],
+                ["id", "label", "blocks", "shingles"])
 
+    found = texts.join(small(members, 2_000_000), "id").select("id", "label", "blocks", "text").mapInArrow(
+        sets, "id long, label long, blocks long, shingles binary")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    # A pair of different blocks also covers the pairs within each.
+    cells = found.withColumn("own", own).withColumn("other", other).where("blocks = 1 OR own != other").select(
+        "label", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "shingles")
 
-def _compare(pairs: DataFrame, described: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Distances of pairs: ``a, b, bound`` (at least), ``distance`` (exact, or null beyond reach) and ``linked``.
+    def search(cell: pa.Table) -> pa.Table:
+        ids = cell["id"].to_numpy()
+        region = _Region([np.frombuffer(own.as_buffer(), np.uint64) for own in cell["shingles"]], percent)
+        region.divide(np.arange(len(ids)), np.empty(0, np.int64))
+        links = np.array(region.links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    The hash classes of two documents differ by no more than the documents,
-    which settles nearly all pairs that only share a phrase.
-    """
-    classes = described.select("id", "size", "classes")
-    change = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
-                         F.lit(0), lambda total, part: total + part)
-    bounded = (
-        pairs.join(classes.select(F.col("id").alias("a"), F.col("size").alias("size_a"),
-                                  F.col("classes").alias("classes_a")), "a")
-        .join(classes.select(F.col("id").alias("b"), F.col("size").alias("size_b"),
-                             F.col("classes").alias("classes_b")), "b")
-        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total"), change.alias("change"))
-        .withColumn("bound", 2 * F.col("change") / (F.col("total") + F.col("change"))))
-    bounded = saved(bounded, "pair-bounds")
-    reach = F.col("change") * (100 + percent) <= F.col("total") * (100 - percent)
-    near = _measured(bounded.where(reach).drop("change"), texts, words)
-    union = F.col("total") - F.col("shared")
-    far = bounded.where(~reach).select("a", "b", "bound", F.lit(None).cast("double").alias("distance"),
-                                       F.lit(False).alias("linked"))
-    return saved(near.select("a", "b", "bound", (1 - F.col("shared") / union).alias("distance"),
-                             (100 * F.col("shared") >= percent * union).alias("linked")).union(far), "pair-distances")
-
-
-def _next_level(regions: DataFrame, pivots: DataFrame, compared: DataFrame, groups: DataFrame,
-                percent: int) -> DataFrame:
-    """What is left of the regions once their pivots are compared: boundaries and documents of other groups."""
-    named = groups.withColumnRenamed("label", "found")
-    grouped = (regions.drop("group").join(named, "id", "left")
-               .select("token", "id", "size", F.coalesce("found", "id").alias("group")))
-    rest = grouped.join(pivots.select("token", F.col("pivot").alias("id")), ["token", "id"], "left_anti")
-    open_tokens = (rest.groupBy("token").agg((F.min("group") != F.max("group")).alias("open"))
-                   .where("open").select("token"))
-    rest = saved(rest.join(open_tokens, "token"), "open-regions")
-    centres = (pivots.drop("pivot_group").join(named.select(F.col("id").alias("pivot"), "found"), "pivot", "left")
-               .withColumn("pivot_group", F.coalesce("found", "pivot")).drop("found"))
-    pair = [F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")]
-    cells = (rest.join(centres, "token").select("*", *pair).join(compared, ["a", "b"], "left")
-             .withColumn("bound", F.coalesce("distance", "bound", _size_bound("size", "pivot_size"))))
-    margins = (cells.where(F.col("group") != F.col("pivot_group")).groupBy("token", "pivot")
-               .agg(F.min("bound").alias("margin")))
-    inner = (cells.where((F.col("group") == F.col("pivot_group")) & F.col("distance").isNotNull())
-             .join(margins, ["token", "pivot"])
-             .where(F.col("distance") + (1 - percent / 100) + 1e-9 < F.col("margin")).select("token", "id").distinct())
-    return saved(rest.join(inner, ["token", "id"], "left_anti"), "regions")
+    return cells.groupBy("label", "one", "two").applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -192,31 +266,16 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     described = _describe(texts, words, percent)
     kinds = saved(described.where("size > 0").groupBy("kind").agg(F.min("id").alias("id")), "shingle-kinds")
-    postings = (described.join(kinds.select("id"), "id", "left_semi")
-                .select(F.explode("rarest").alias("token"), "id", "size"))
-    common = postings.groupBy("token").agg(F.count("*").alias("documents")).where("documents > 1").select("token")
-    regions = saved(postings.join(common, "token").withColumn("group", F.col("id")), "regions")
-    links, groups, level = None, None, 0
-    while not regions.isEmpty():
-        # A group takes one place among the pivots, however large; each level has four times as many places.
-        place = F.pmod(F.xxhash64("group", F.lit(level)), F.lit(_PIVOTS * 4**level))
-        pivots = (regions.groupBy("token", place).agg(F.min(F.struct("id", "size", "group")).alias("chosen"))
-                  .select("token", F.col("chosen.id").alias("pivot"), F.col("chosen.size").alias("pivot_size"),
-                          F.col("chosen.group").alias("pivot_group")))
-        pairs = (regions.join(pivots, "token")
-                 .where((F.col("group") != F.col("pivot_group"))
-                        & (100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size")))
-                 .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        compared = _compare(pairs, described, texts, words, percent)
-        found = compared.where("linked").select("a", "b")
-        if groups is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = connected_components(links)
-        regions, level = _next_level(regions, pivots, compared, groups, percent), level + 1
-    if groups is not None:
-        kinds = kinds.join(groups, "id", "left").select("kind", F.coalesce("label", "id").alias("component"))
-    else:
-        kinds = kinds.withColumnRenamed("id", "component")
+    rarest = described.join(kinds.select("id"), "id", "left_semi").select(F.explode("rarest").alias("token"), "id")
+    common = rarest.groupBy("token").agg(F.count("*").alias("documents"), F.min("id").alias("first")).where(
+        "documents > 1")
+    postings = saved(rarest.join(common, "token"), "common-shingles")
+    crowded = postings.where(F.col("documents") > _COMPARED).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    compared = postings.where(F.col("documents") <= _COMPARED).join(described.select("id", "size", "classes"), "id")
+    joined = connected_components(saved(crowded.where("a != b").union(_alike(compared, percent)), "region-links"))
+    regions = joined.join(described.select("id", "size"), "id")
+    groups = connected_components(saved(_similar(regions, texts, words, percent), "links"))
+    kinds = kinds.join(groups, "id", "left").select("kind", F.coalesce("label", "id").alias("component"))
     return described.join(kinds, "kind", "left").select(
         F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
         F.coalesce("component", "id").alias("component_id"))

@@ -80,6 +80,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_near_duplicates_in_crowded_regions(spark, monkeypatch):
+    """A phrase that most documents consist of, and varied copies of one text, in regions of one and of many blocks."""
+    base, phrase, chosen = words(1, 60), words(2, 30), random.Random(4)
+    texts = [" ".join(phrase + words(seed, seed % 9)) for seed in range(100)]
+    for _ in range(150):
+        changed = list(base)
+        for _ in range(chosen.randrange(4)):
+            changed[chosen.randrange(len(changed))] = f"new{chosen.randrange(10**6)}"
+        texts.append(" ".join(changed[: chosen.choice([60, 60, 55])]))
+    expected = brute_groups(texts, 4, 85)
+    for compared, block in ((256, 2_000_000), (5, 2000)):
+        monkeypatch.setattr(near_duplicates, "_COMPARED", compared)
+        monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", block)
+        found = near_duplicates.near_duplicates(docs_of(spark, texts), words=4, percent=85).collect()
+        assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
+
+
 def test_repeats_equal_brute_force(spark):
     length = 100
     shared = " ".join(words(3, 60))
