@@ -3,8 +3,8 @@
 The Jaccard distance is a metric, so distances to a few pivots bound all
 others. Between most documents it is simply 1, which no pivot can divide, so
 documents first form regions. Two similar documents always share one of their
-rarest few shingles, and their shingles fall into hash classes in similar
-numbers. Documents for which both holds are joined, and what is connected in
+rarest few shingles (long ones two), and their shingles fall into hash classes in
+similar numbers. Documents for which both holds are joined, and what is connected in
 this way is a region; most documents are in none.
 
 Each region is then divided around pivots:
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.arrow import arrow_schema, slices
-from agora.llm.hashing import shingles
+from agora.llm.hashing import distinct, mix, shingles
 from agora.llm.storage import saved, small
 from agora.operators.graph import connected_components
 
@@ -41,6 +41,8 @@ from agora.operators.graph import connected_components
 _COUNTERS = 1 << 20
 _CLASSES = 64
 _PIVOTS = 8
+#: Documents whose number of shingles has so many binary digits are long.
+_LONG = 11
 #: Documents that share a shingle are compared by their classes up to this number, and taken as one region beyond.
 _COMPARED = 256
 #: Shingles of a region that a task holds for each of two blocks.
@@ -84,10 +86,38 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
     return total
 
 
+def _keys(ranked: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a document, of which any similar one has at least one; ``ranked`` has its shingles, rarest first.
+
+    Two similar documents share at least ``percent`` percent of the larger one,
+    so among the rarest of the others and ``n`` more, ``n`` are shared. For most
+    documents ``n`` is 1 and these shingles are the keys. Long documents often
+    share a rare shingle by chance. They are dealt more, into ``n - 1`` parts by
+    hash: two shared ones fall into one part, and the keys are its pairs.
+    """
+    size = len(ranked)
+    others = size - -(-size * percent // 100)
+    keys = []
+    # Similar documents can lie on both sides of a power of two; then both take part in either's scheme.
+    for octave in {(size * percent // 100).bit_length(), size.bit_length(), (size * 100 // percent + 1).bit_length()}:
+        if octave < _LONG:
+            keys.append(ranked[: others + 1])
+            continue
+        parts = 1 << (octave - 5)
+        chosen = ranked[: others + parts + 1]
+        part = mix(chosen) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        chosen, part, lag = mix(chosen[order]), part[order], 1
+        while (same := part[lag:] == part[:-lag]).any():
+            keys.append(mix((chosen[lag:] + chosen[:-lag])[same] + np.uint64(octave)))
+            lag += 1
+    return distinct(np.concatenate(keys)) if len(keys) > 1 else keys[0]
+
+
 def _describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, digest of all, rarest ones, and how many fall in each hash class."""
+    """Each document's number of shingles, digest of all, keys, and how many fall in each hash class."""
     frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, words))
-    out_type = "id long, size int, kind binary, rarest array<long>, classes binary"
+    out_type = "id long, size int, kind binary, keys array<long>, classes binary"
     schema = arrow_schema(out_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +126,11 @@ def _describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
             rows = []
             for document, text in _texts(iter([batch])):
                 own = shingles(text, words)
-                # Similar documents share at least ``percent`` percent of the larger one, so one of these is shared.
-                least = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
-                order = np.lexsort((own, counts[own % np.uint64(_COUNTERS)]))[:least]
+                order = np.lexsort((own, counts[own % np.uint64(_COUNTERS)]))
+                keys = _keys(own[order], percent) if len(own) else own
                 classes = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=_CLASSES)
                 rows.append((document, len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(),
-                             own[order].view(np.int64), np.minimum(classes, 32767).astype("<i2").tobytes()))
+                             keys.view(np.int64), np.minimum(classes, 32767).astype("<i2").tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind.type) for values, kind in zip(zip(*rows, strict=True), schema, strict=True)],
                 schema=schema)
@@ -266,10 +295,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     described = _describe(texts, words, percent)
     kinds = saved(described.where("size > 0").groupBy("kind").agg(F.min("id").alias("id")), "shingle-kinds")
-    rarest = described.join(kinds.select("id"), "id", "left_semi").select(F.explode("rarest").alias("token"), "id")
-    common = rarest.groupBy("token").agg(F.count("*").alias("documents"), F.min("id").alias("first")).where(
+    keyed = described.join(kinds.select("id"), "id", "left_semi").select(F.explode("keys").alias("token"), "id")
+    common = keyed.groupBy("token").agg(F.count("*").alias("documents"), F.min("id").alias("first")).where(
         "documents > 1")
-    postings = saved(rarest.join(common, "token"), "common-shingles")
+    postings = saved(keyed.join(common, "token"), "common-shingles")
     crowded = postings.where(F.col("documents") > _COMPARED).select(F.col("first").alias("a"), F.col("id").alias("b"))
     compared = postings.where(F.col("documents") <= _COMPARED).join(described.select("id", "size", "classes"), "id")
     joined = connected_components(saved(crowded.where("a != b").union(_alike(compared, percent)), "region-links"))

@@ -97,6 +97,21 @@ def test_near_duplicates_in_crowded_regions(spark, monkeypatch):
         assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
 
 
+def test_near_duplicates_of_long_texts(spark, monkeypatch):
+    """Sizes around powers of two, from a small vocabulary, so that texts share shingles by chance."""
+    monkeypatch.setattr(near_duplicates, "_LONG", 8)
+    chosen, texts = random.Random(6), []
+    for seed, size in enumerate((110, 125, 131, 240, 255, 262, 500, 515, 900)):
+        base = words(seed, size, 12)
+        for _ in range(8):
+            changed = base[: size - chosen.randrange(size // 6)]
+            for _ in range(chosen.randrange(size // 40 + 1)):
+                changed[chosen.randrange(len(changed))] = f"new{chosen.randrange(10**6)}"
+            texts.append(" ".join(changed))
+    found = near_duplicates.near_duplicates(docs_of(spark, texts), words=4, percent=85).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == brute_groups(texts, 4, 85)
+
+
 def test_repeats_equal_brute_force(spark):
     length = 100
     shared = " ".join(words(3, 60))
