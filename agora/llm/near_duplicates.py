@@ -42,7 +42,7 @@ _COUNTERS = 1 << 20
 _CLASSES = 64
 _PIVOTS = 8
 #: Documents whose number of shingles has so many binary digits are long.
-_LONG = 11
+_LONG = 12
 #: Documents that share a shingle are compared by their classes up to this number, and taken as one region beyond.
 _COMPARED = 256
 #: Shingles of a region that a task holds for each of two blocks.
@@ -103,7 +103,7 @@ def _keys(ranked: np.ndarray, percent: int) -> np.ndarray:
         if octave < _LONG:
             keys.append(ranked[: others + 1])
             continue
-        parts = 1 << (octave - 5)
+        parts = 1 << (octave - 4)
         chosen = ranked[: others + parts + 1]
         part = mix(chosen) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
@@ -295,10 +295,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     described = _describe(texts, words, percent)
     kinds = saved(described.where("size > 0").groupBy("kind").agg(F.min("id").alias("id")), "shingle-kinds")
-    keyed = described.join(kinds.select("id"), "id", "left_semi").select(F.explode("keys").alias("token"), "id")
-    common = keyed.groupBy("token").agg(F.count("*").alias("documents"), F.min("id").alias("first")).where(
-        "documents > 1")
-    postings = saved(keyed.join(common, "token"), "common-shingles")
+    keyed = described.join(small(kinds.select("id"), 2_000_000), "id", "left_semi").select(
+        F.explode("keys").alias("token"), "id")
+    # Near copies have hundreds of keys in common; one for each set of documents is enough.
+    holders = ["documents", "first", "last", "total", "mark"]
+    common = (keyed.groupBy("token").agg(
+        F.count("*").alias("documents"), F.min("id").alias("first"), F.max("id").alias("last"),
+        F.sum(F.col("id").cast("double")).alias("total"),
+        F.sum(F.pmod(F.xxhash64("id"), F.lit(1 << 31))).alias("mark"))
+        .where("documents > 1").groupBy(*holders).agg(F.min("token").alias("token")))
+    common = saved(common.select("token", "documents", "first"), "common-keys")
+    postings = saved(keyed.join(small(common, 2_000_000), "token"), "common-shingles")
     crowded = postings.where(F.col("documents") > _COMPARED).select(F.col("first").alias("a"), F.col("id").alias("b"))
     compared = postings.where(F.col("documents") <= _COMPARED).join(described.select("id", "size", "classes"), "id")
     joined = connected_components(saved(crowded.where("a != b").union(_alike(compared, percent)), "region-links"))
