@@ -563,3 +563,35 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh = _wh(spark, data_dir)
     return delivery_risk.late_delivery_risk(wh.stg_orders, wh.stg_customers, wh.stg_order_items, wh.stg_sellers)
+
+
+def monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import churn
+
+    wh = _wh(spark, data_dir)
+    return churn.monthly_churn(wh.stg_orders, wh.stg_customers)
+
+
+def date_order_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose dates are out of order, stored under ``test_results`` beside the number for each rule."""
+    from agora.plans import date_rules
+
+    wh = _wh(spark, data_dir)
+    failures = _publish(date_rules.date_order_failures(wh.stg_orders, wh.stg_order_reviews), "test_results",
+                        "date_order_tests")
+    _publish(date_rules.failures_per_rule(failures), "test_results", "date_order_counts")
+    return failures
+
+
+def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import complaints
+
+    wh = _wh(spark, data_dir)
+    return complaints.complaint_phrases(wh.stg_order_reviews, wh.stg_order_items, wh.stg_products)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from agora.plans import demand
+
+    wh = _wh(spark, data_dir)
+    return demand.category_demand_forecast(wh.stg_orders, wh.stg_order_items, wh.stg_products)

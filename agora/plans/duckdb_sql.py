@@ -778,3 +778,61 @@ FROM places p
 LEFT JOIN bought b ON b.state IS NOT DISTINCT FROM p.state AND b.city IS NOT DISTINCT FROM p.city
 LEFT JOIN sold s ON s.state IS NOT DISTINCT FROM p.state AND s.city IS NOT DISTINCT FROM p.city
 """.lstrip())
+MONTHLY_CHURN = _with(("stg_orders", "stg_customers"), """
+, bought AS (
+    SELECT DISTINCT customer_unique_id AS person, CAST(purchased_at AS DATE) AS day
+    FROM stg_orders JOIN stg_customers USING (customer_id)),
+months AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH))
+                AS DATE) AS month FROM bought),
+states AS (
+    SELECT month, person, last_day(month) - max(day) <= 90 AS active, min(day) >= month AS is_new
+    FROM months JOIN bought ON day <= last_day(month) GROUP BY month, person),
+changes AS (SELECT *, lag(active) OVER (PARTITION BY person ORDER BY month) AS before FROM states)
+SELECT month, count_if(active) AS active_customers, count_if(NOT active) AS churned_customers,
+       count_if(is_new) AS new_customers, count_if(coalesce(before, false) AND NOT active) AS lost_customers,
+       count_if(NOT coalesce(before, true) AND active) AS won_back_customers, count_if(NOT active) / count(*) AS churn_rate
+FROM changes GROUP BY month
+""".lstrip())
+DATE_ORDER_TESTS = _with(("stg_orders", "stg_reviews"), """
+, dated AS (
+    SELECT order_id, order_status, CAST(purchased_at AS DATE) AS purchase, CAST(approved_at AS DATE) AS approval,
+           CAST(carrier_delivered_at AS DATE) AS carrier, CAST(customer_delivered_at AS DATE) AS delivery,
+           CAST(estimated_delivery_date AS DATE) AS estimate,
+           (SELECT CAST(min(created_at) AS DATE) FROM stg_reviews r WHERE r.order_id = o.order_id) AS review
+    FROM stg_orders o),
+pairs AS (
+    SELECT order_id, 'approval_before_purchase' AS rule, order_status, purchase AS first_date, approval AS second_date
+    FROM dated
+    UNION ALL SELECT order_id, 'carrier_before_approval', order_status, approval, carrier FROM dated
+    UNION ALL SELECT order_id, 'delivery_before_carrier', order_status, carrier, delivery FROM dated
+    UNION ALL SELECT order_id, 'delivery_before_purchase', order_status, purchase, delivery FROM dated
+    UNION ALL SELECT order_id, 'estimate_before_purchase', order_status, purchase, estimate FROM dated
+    UNION ALL SELECT order_id, 'review_before_purchase', order_status, purchase, review FROM dated)
+SELECT order_id AS order_key, rule, order_status, first_date, second_date, first_date - second_date AS days_early
+FROM pairs WHERE second_date < first_date
+""".lstrip())
+COMPLAINT_PHRASES = _with(("stg_reviews", "stg_items", "stg_products"), r"""
+, reviews AS (
+    SELECT row_number() OVER () AS review, order_id, sentiment = 'Negative' AS negative,
+           regexp_extract_all(lower(review_comment_message), '[\p{L}\p{M}\p{Nd}]+') AS words
+    FROM stg_reviews WHERE review_comment_message IS NOT NULL),
+placed AS (
+    SELECT DISTINCT review, negative, category_english
+    FROM reviews JOIN stg_items USING (order_id) JOIN stg_products USING (product_id)),
+totals AS (
+    SELECT category_english, count(*) AS n, count_if(negative) AS bad FROM placed GROUP BY category_english),
+phrases AS (
+    SELECT DISTINCT review, words[i] || ' ' || words[i + 1] AS phrase
+    FROM (SELECT review, words, unnest(range(1, len(words))) AS i FROM reviews)),
+found AS (
+    SELECT category_english, phrase, count(*) AS reviews, count_if(negative) AS negative_reviews
+    FROM placed JOIN phrases USING (review) GROUP BY category_english, phrase),
+ranked AS (
+    SELECT *, negative_reviews * n - reviews * bad AS scaled,
+           row_number() OVER (PARTITION BY category_english
+                              ORDER BY negative_reviews * n - reviews * bad DESC, phrase) AS rank
+    FROM found JOIN totals USING (category_english))
+SELECT category_english, rank, phrase, reviews, negative_reviews, scaled / n AS excess
+FROM ranked WHERE scaled > 0 AND rank <= 10
+""".lstrip())

@@ -79,6 +79,9 @@ CASES = {
     "fct_reviews_build": (jobs.fct_reviews_build, SQL.FCT_REVIEWS),
     "customer_address_history": (jobs.customer_address_history, SQL.CUSTOMER_ADDRESS_HISTORY),
     "city_supply_demand": (jobs.city_supply_demand, SQL.CITY_SUPPLY_DEMAND),
+    "monthly_churn": (jobs.monthly_churn, SQL.MONTHLY_CHURN),
+    "date_order_tests": (jobs.date_order_tests, SQL.DATE_ORDER_TESTS),
+    "complaint_phrases": (jobs.complaint_phrases, SQL.COMPLAINT_PHRASES),
 }
 
 
