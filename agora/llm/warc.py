@@ -1,7 +1,9 @@
 """Web archives (WARC 1.1): a sharded writer that repeats byte for byte, and a reader.
 
-Records are dealt to shards by ranges of a hash of page and address, so each
-shard gets the same records on every run whatever the cluster's shape.
+Records are sorted by address and page, and the order is cut into shards of equal
+payload. Where a shard starts depends on the pages alone, so each shard gets the
+same records on every run whatever the cluster's shape, and addresses ascend
+within a shard and from one to the next.
 A page whose payload another page already carries becomes a ``revisit``
 record without payload. Within a shard files roll over at a compressed size.
 
@@ -18,15 +20,17 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.llm.arrow import arrow_schema
+from agora.llm.storage import saved
 
 _NAMES = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 _MANIFEST = "file string, shard int, records long, compressed_bytes long, sha256 string"
@@ -94,6 +98,29 @@ class _Roll:
                 "sha256": self._sum.hexdigest()}
 
 
+def _shard_starts(facts: DataFrame, shard_bytes: int) -> list[tuple[str, int]]:
+    """The first address and page of every shard, in order; ``facts`` has ``url, page_id, size``.
+
+    A shard starts with the page in which the running total of payload passes
+    a multiple of ``shard_bytes``. Totals run within ranges of pages, to which
+    the sum of all ranges before is added: one number for each range and one
+    row for each shard reach the driver.
+    """
+    pages = facts.groupBy("url", "page_id").agg(F.sum("size").alias("size"))
+    ranges = saved(pages.repartitionByRange("url", "page_id").select("*", F.spark_partition_id().alias("range")),
+                   "page-ranges")
+    offsets, total = [], 0
+    for row in ranges.groupBy("range").agg(F.sum("size").alias("size")).orderBy("range").collect():
+        offsets.append((row["range"], total))
+        total += row["size"]
+    before = F.broadcast(facts.sparkSession.createDataFrame(offsets, "range int, before long"))
+    earlier = Window.partitionBy("range").orderBy("url", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    position = F.col("before") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    starts = (ranges.join(before, "range").select("url", "page_id", F.floor(position / shard_bytes).alias("shard"))
+              .groupBy("shard").agg(F.min(F.struct("url", "page_id")).alias("first")).orderBy("shard"))
+    return [tuple(row.first) for row in starts.collect()]
+
+
 def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html", roll_bytes: int = 1 << 30, shard_bytes: int = 256 << 20,
                    least_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", level: int = 6) -> DataFrame:
@@ -104,22 +131,24 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
     payloads of at least ``least_revisit_bytes`` bytes the one with the
     largest id is the response that the others revisit. ``shard_bytes``
     of payload make a shard, ``roll_bytes`` of compressed data a file. Ids
-    are whole numbers; rows that repeat an id, url and text repeat the record.
+    are whole numbers and never null; rows that repeat an id, url and text
+    repeat the record. A null url counts as empty.
     """
     spark = pages.sparkSession
-    source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
-                          F.coalesce(html_col, F.lit("")).cast("binary").alias("html"))
-    facts = source.select("page_id", "url", F.sha1("html").alias("digest"), F.octet_length("html").alias("size"))
-    shards = max(1, -(-(facts.agg(F.sum("size")).first()[0] or 0) // shard_bytes))
+    html = F.coalesce(html_col, F.lit("")).cast("binary")
+    source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.coalesce(url_col, F.lit("")).alias("url"),
+                          F.sha1(html).alias("digest"), html.alias("html"))
+    facts = source.select("page_id", "url", "digest", F.octet_length("html").alias("size"))
     first = facts.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("first"))
     refers = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    decisions = facts.join(first, "digest", "left").select("page_id", "url", refers.alias("refers_to")).distinct()
+    decisions = facts.join(first, "digest", "left").select(
+        "page_id", "url", "digest", refers.alias("refers_to")).distinct()
+    starts = _shard_starts(facts, shard_bytes)
+    shard = F.udf(lambda url, page: max(0, bisect_right(starts, (url, page)) - 1), "int", useArrow=True)
     # Decisions travel with the pages through one shuffle and come first within a page.
-    place = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 32)
-    rows = (decisions.unionByName(source, allowMissingColumns=True)
-            .withColumn("shard", F.floor(place * shards / F.lit(float(1 << 32))).cast("int")))
-    ordered = rows.repartitionById(shards, "shard").sortWithinPartitions(
-        "shard", "url", "page_id", F.col("html").isNotNull(), "html")
+    rows = decisions.unionByName(source, allowMissingColumns=True).withColumn("shard", shard("url", "page_id"))
+    ordered = rows.repartitionById(max(1, len(starts)), "shard").sortWithinPartitions(
+        "shard", "url", "page_id", "digest", F.col("html").isNotNull())
     schema = arrow_schema(_MANIFEST)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
