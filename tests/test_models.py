@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from agora import jobs
-from agora.plans.models import CUTOFF, history_before, is_test_person, person_features
+from agora.plans.models import CUTOFF, history_before, is_test_person, person_features, product_recommendations
 from agora.sources.raw import load_raw
 
 
@@ -56,3 +56,16 @@ def test_recommendations_are_new_products(spark, sf001):
     assert recs.groupBy("customer_key").count().where("count != 10").count() == 0
     bought = jobs.fct_order_items_build(spark, sf001).select("customer_key", "product_key").distinct()
     assert recs.join(bought, ["customer_key", "product_key"]).count() == 0
+
+
+def test_a_buyer_of_nearly_everything_gets_new_products_too(spark):
+    # Made-up purchases: one buyer has 30 of 45 products, the others have one or two.
+    rows = [("all", f"p{n:02d}") for n in range(30)] + [(f"c{n}", f"p{n:02d}") for n in range(45)] + [("c1", "p44")]
+    items = spark.createDataFrame([*rows, (None, "p01")], "customer_key string, product_key string")
+    found = product_recommendations(items).collect()
+    given = {}
+    for row in found:
+        given.setdefault(row.customer_key, set()).add(row.product_key)
+    assert len(given) == 46 and all(len(products) == 10 for products in given.values())
+    assert not any(product in given[buyer] for buyer, product in rows)
+    assert product_recommendations(items.where("customer_key = 'nobody'")).count() == 0
