@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.columns import calendar_days
 from agora.operators.history import totals_before
+from agora.session import saved
 
 CUTOFF = dt.date(2018, 5, 1)
 LAST_DAY = dt.date(2018, 8, 31)
@@ -50,6 +51,8 @@ def purchase_features(orders: DataFrame, customers: DataFrame, items: DataFrame,
         items.groupBy("order_id", "seller_id").agg(F.count("*").alias("items"), F.sum("freight_price").alias("freight"))
         .join(sellers.select("seller_id", F.col("state").alias("from_state")), "seller_id", "left")
         .join(placed, "order_id").fillna("", ["from_state", "to_state"]).withColumn("shop", F.lit(1)))
+    # Each history reads the parcels twice, as deliveries and as purchases.
+    parcels = saved(parcels, "parcels")
     delivered = parcels.where(F.col("delivered_on") < F.lit(cutoff)).drop("day").select(
         "*", F.col("delivered_on").alias("day"), F.lit(1).cast("long").alias("parcels"))
     known = parcels
@@ -77,8 +80,8 @@ def late_delivery_risk(orders: DataFrame, customers: DataFrame, items: DataFrame
     asked = done.where(bought.between(F.lit(cutoff), F.lit(last_day)))
     labels = learnt.select("order_id", "is_late_delivery", F.lit(True).alias("learnt")).union(
         asked.select("order_id", "is_late_delivery", F.lit(False)))
-    rows = purchase_features(orders, customers, items, sellers, cutoff).join(labels, "order_id").withColumn(
-        "label", F.col("is_late_delivery").cast("double"))
+    rows = saved(purchase_features(orders, customers, items, sellers, cutoff).join(labels, "order_id").withColumn(
+        "label", F.col("is_late_delivery").cast("double")), "purchases")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.001),

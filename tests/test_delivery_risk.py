@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.columns import ntz_literal
 from agora.operators.history import totals_before
-from agora.plans.delivery_risk import CUTOFF, late_delivery_risk
+from agora.plans.delivery_risk import CUTOFF, late_delivery_risk, purchase_features
 from agora.plans.warehouse import warehouse
 
 
@@ -64,3 +64,9 @@ def test_later_facts_change_no_prediction(tables, predicted):
     found = late_delivery_risk(changed, *rest).collect()
     assert len(found) == len(predicted) and all(row.is_late for row in found)
     assert max(abs(row.late_probability - predicted[row.order_key].late_probability) for row in found) < 1e-9
+
+
+def test_histories_do_not_compute_the_parcels_again(tables):
+    orders, customers, items, sellers = tables
+    paths = purchase_features(orders, customers, items, sellers).inputFiles()
+    assert any("/parcels-" in path for path in paths) and not any("order_items" in path for path in paths)
