@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.plans.warehouse import Warehouse
+from agora.session import saved
 from agora.sources.raw import Raw, raw_from_frames
 from agora.sources.schemas import TABLES
 
@@ -98,7 +99,8 @@ def _restricted(sources: Raw, orders: DataFrame) -> Raw:
 
 def upsert_fct_orders(spark: SparkSession, table: str, root: str, sources: Raw, changed: Raw) -> DataFrame:
     """Merge the orders touched by ``changed`` into the order fact ``table``, by order key."""
-    keys = affected_orders(sources, changed)
+    # Every source is restricted to these orders, so they are looked for once.
+    keys = saved(affected_orders(sources, changed), "affected-orders")
     order_keys = keys.withColumnRenamed("order_id", "order_key")
     recomputed = _by_month(Warehouse(_restricted(sources, keys)).fct_orders)
     current = spark.table(table)

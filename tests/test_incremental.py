@@ -6,6 +6,7 @@ import copy
 import datetime as dt
 import tempfile
 
+from agora.plans import incremental
 from agora.plans.incremental import build_versioned, upsert_fct_orders
 from agora.plans.warehouse import Warehouse
 from tests.fixtures import base_frames, raw_of
@@ -79,3 +80,14 @@ def test_merge_rewrites_only_months_with_changed_orders(spark):
     merged = upsert_fct_orders(spark, table, root, raw_of(spark, rows),
                                raw_of(spark, {name: [] for name in rows} | {"orders_dataset": [moved]}))
     assert merged.count() == 5 and set(files_by_month(spark, table)) == set(before)
+
+
+def test_merge_looks_for_changed_orders_once(spark, monkeypatch):
+    seen = []
+    restricted = incremental._restricted
+    monkeypatch.setattr(incremental, "_restricted", lambda sources, orders: seen.append(orders) or restricted(sources, orders))
+    rows = base_frames()
+    root, table = tempfile.mkdtemp(prefix="fct-"), "incremental_once.fct_orders"
+    build_versioned(Warehouse(raw_of(spark, rows)).fct_orders, table, root)
+    upsert_fct_orders(spark, table, root, raw_of(spark, rows), raw_of(spark, rows))
+    assert all("/affected-orders-" in path for path in seen[0].inputFiles()) and seen[0].inputFiles()
