@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from agora import jobs
-from agora.plans.warehouse import warehouse
+from agora.plans.warehouse import Warehouse, warehouse
+from agora.sources.raw import load_raw
 
 PLANNED = ["fct_orders_build", "dim_customers_build", "dim_products_build", "dim_sellers_build", "kpi_overview",
            "category_kpis", "business_summary", "product_co_purchase", "near_duplicate_reviews",
@@ -83,3 +84,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_ranked_people_read_saved_measures(spark, sf001):
+    scores = Warehouse(load_raw(spark, sf001)).customer_scores
+    assert scores.inputFiles() and all("/customer-measures-" in path for path in scores.inputFiles())
+
+
+def test_warehouse_is_planned_again_when_saved_files_are_gone(spark, sf001):
+    first = warehouse(spark, sf001)
+    assert first.dim_customers.columns and warehouse(spark, sf001) is first
+    first._saved_files = [path + "-gone" for path in first._saved_files]
+    assert warehouse(spark, sf001) is not first
