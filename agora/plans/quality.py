@@ -32,6 +32,7 @@ from agora.functions.rules import (
     SALES_TIERS,
     SEGMENTS,
 )
+from agora.session import saved
 from agora.sources.raw import Raw
 from agora.sources.schemas import TABLES
 from agora.sources.tables import replace_table
@@ -255,7 +256,7 @@ def quarantine_table(raw: Raw, table: str) -> tuple[DataFrame, DataFrame]:
     cols = list(TABLES[table].fieldNames())
     # Exact repeats: one group per distinct row, partially aggregated on the map side.
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    first = groups.drop("_copies")
+    first = groups
     if table == "orders_dataset":
         first = _unknown(first, "customer_id", raw.customers, "customer_id", "_no_customer")
         reason = _orders_reasons()
@@ -273,10 +274,11 @@ def quarantine_table(raw: Raw, table: str) -> tuple[DataFrame, DataFrame]:
         reason = F.when(score.isNull() | (score < 1) | (score > 5), "bad_score").when(F.col("_no_order"), "orphan")
     else:
         raise ValueError(f"no quarantine rules for {table}")
-    judged = first.withColumn("reason", reason).select(*cols, "reason")
-    clean = judged.where(F.col("reason").isNull()).drop("reason")
-    copies = expand_copies(groups.withColumn("_extra", F.col("_copies") - 1).drop("_copies"), "_extra")
-    quarantined = judged.where(F.col("reason").isNotNull()).unionByName(
+    # Clean rows, bad rows and copies all come from the judged rows, so these are computed once.
+    judged = saved(first.withColumn("reason", reason).select(*cols, "reason", "_copies"), f"judged-{table}")
+    clean = judged.where(F.col("reason").isNull()).drop("reason", "_copies")
+    copies = expand_copies(judged.select(*cols, (F.col("_copies") - 1).alias("_extra")), "_extra")
+    quarantined = judged.where(F.col("reason").isNotNull()).drop("_copies").unionByName(
         copies.select(*cols).withColumn("reason", F.lit("duplicate")))
     return clean, quarantined
 

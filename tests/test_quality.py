@@ -123,3 +123,8 @@ def test_quarantine_splits_a_hot_group_of_copies(spark):
     out = expand_copies(groups, "n", chunk=1000)
     counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"a": 25_001, "b": 1}
+
+
+def test_clean_and_bad_rows_come_from_rows_judged_once(spark):
+    for part in quarantine_table(raw_of(spark, dirty_frames()), "order_items_dataset"):
+        assert part.inputFiles() and all("/judged-order_items_dataset-" in path for path in part.inputFiles())
