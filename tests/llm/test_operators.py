@@ -282,3 +282,9 @@ def test_benchmark_search_takes_very_long_lists_of_numbers(spark):
     texts = [",".join(["3"] * 300_000), " ".join(["12.5"] * 100_000) + " " + question]
     found = decontamination.contaminated(docs_of(spark, texts), items).collect()
     assert [row.doc_id for row in found] == [1]
+
+
+def test_a_larger_corpus_gets_more_shingle_counters(spark):
+    for rows in (10_000, 100_000):
+        texts = spark.range(rows).select("id", F.repeat(F.lit("words "), 1000).alias("text"))
+        assert rows * 1000 / near_duplicates._counters(texts) <= 64
