@@ -14,7 +14,7 @@ from agora.plans.warehouse import warehouse
 from agora.sources.ingest import ingest_new_files
 from agora.sources.raw import SchemaMismatch
 from agora.sources.schemas import TABLES
-from agora.sources.tables import replace_table
+from agora.sources.tables import replace_table, table_source
 
 
 def test_replace_table_over_files_of_an_earlier_session(spark):
@@ -26,6 +26,17 @@ def test_replace_table_over_files_of_an_earlier_session(spark):
     assert replace_table(spark.range(2).withColumn("more", F.lit("x")), "again", "numbers").columns == ["id", "more"]
 
 
+def test_tables_with_one_key_meet_without_a_shuffle(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("order_id"), F.lit("x").alias("value"))
+    for _ in range(2):
+        one, other = (replace_table(rows, "keyed", name, source="made up", key="order_id", buckets=4) for name in "ab")
+    joined = one.join(other.hint("merge"), "order_id").groupBy("order_id").count()
+    assert joined.where("count = 1").count() == 100
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert table_source(spark, "keyed", "a") == "made up"
+    assert replace_table(rows.limit(3), "keyed", "a").count() == 3
+
+
 def test_late_files_are_loaded_once(spark, sf0001, tmp_path):
     landing = tmp_path / "landing" / "sellers_dataset"
     for day in ("new", "old"):
