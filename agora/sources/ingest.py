@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +49,13 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, checkpoint_root: str
 
     Files may arrive directly in the table's folder or in one sub-folder per
     delivery. ``checkpoint_root`` must be on shared storage; it holds one
-    stream checkpoint per table. Returns ``table_name, row_count`` of the raw
+    stream checkpoint per table. The tables are loaded side by side, since few
+    new files keep few tasks busy. Returns ``table_name, row_count`` of the raw
     tables after the run.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    counts = []
-    for name in tables:
+
+    def load(name: str) -> tuple[str, int]:
         source = os.path.join(landing_dir, name, "*")
         stream = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_AGE).parquet(source)
         writer = (
@@ -70,9 +72,11 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, checkpoint_root: str
             loaded = spark.table(f"{database}.{name}")
         else:
             loaded = spark.read.schema(TABLES[name]).parquet(os.path.join(table_root, name))
-        counts.append((name, loaded.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+        return name, loaded.count()
 
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        counts = list(pool.map(load, tables))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def ingest_csv(spark: SparkSession, csv_dir: str, *, database: str = "raw",
