@@ -34,7 +34,7 @@ def publish_marts(wh: Warehouse, folder: str, *, database: str = "marts") -> str
     built = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     path = f"{folder}/{built}"
     for name in MARTS:
-        wh.model(name).write.parquet(f"{path}/{name}")
+        wh.model(name).write.option("compression", "zstd").parquet(f"{path}/{name}")
     wh.spark.range(0).write.parquet(f"{path}/{_COMPLETE}")
     for name in MARTS:
         point_table(wh.spark, database, name, f"{path}/{name}", wh.model(name).schema, source=wh.raw.data_dir)
