@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from agora.operators.graph import bipartite_components
 from agora.operators.pairs import co_occurring_pairs
 from agora.plans.analytics import near_duplicate_reviews
@@ -105,3 +107,17 @@ def test_components_match_union_find(spark):
     expected = {s: min(g) for g in groups.values() for s in g}
     assert {r["left"]: r["label"] for r in labels.collect()} == expected
     assert {r["right"]: r["label"] for r in buyers.collect()} == {u: expected[s] for s, u in edges}
+
+
+def test_copies_of_one_message_are_paired_by_many_tasks(spark):
+    # A made-up message that 900 reviews have in common, and one that is nearly the same.
+    text = "produto chegou antes do prazo e muito bem embalado recomendo a loja"
+    reviews = spark.range(901).select(
+        F.format_string("r%04d", "id").alias("review_id"),
+        F.when(F.col("id") < 900, text).otherwise(text + " sempre").alias("review_comment_message"))
+    pairs = near_duplicate_reviews(reviews).withColumn("task", F.spark_partition_id())
+    by_task = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(by_task) == 901 * 900 // 2
+    assert max(by_task) < sum(by_task) / 2
+    assert pairs.select("review_a", "review_b").distinct().count() == 901 * 900 // 2
+    assert pairs.where("review_a >= review_b").isEmpty()
