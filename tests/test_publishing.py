@@ -9,12 +9,15 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from agora import jobs
+from agora.plans import intermediate as I
 from agora.plans import operations as O
 from agora.plans.warehouse import warehouse
 from agora.sources.ingest import ingest_new_files
 from agora.sources.raw import SchemaMismatch
 from agora.sources.schemas import TABLES
 from agora.sources.tables import replace_table, table_source
+from tests.fixtures import base_frames
 
 
 def test_replace_table_over_files_of_an_earlier_session(spark):
@@ -107,3 +110,21 @@ def test_points_far_from_their_prefix(spark):
              for row in O.geolocation_outliers(points).collect()}
     assert found == {-20.0: (1, False, True), 40.0: (1, True, True)}
     assert O.without_outliers(points).count() == 3
+
+
+@pytest.fixture
+def small_exports(spark, tmp_path) -> str:
+    for name, rows in base_frames().items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_two_snapshots_share_the_totals_of_orders(spark, small_exports, monkeypatch):
+    computed = []
+    enriched = I.order_enriched
+    monkeypatch.setattr(I, "order_enriched", lambda *tables: computed.append(tables) or enriched(*tables))
+    # u1 bought in January and February, u2 in September; u3 has only a canceled order, of March.
+    found = jobs.segment_transitions(spark, small_exports, dt.date(2018, 1, 31), dt.date(2018, 3, 31)).collect()
+    assert len(computed) == 1
+    assert sorted((row[0] is not None, row[1] is not None, row[2]) for row in found) == [
+        (False, False, 1), (True, True, 1)]
