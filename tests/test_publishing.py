@@ -128,3 +128,11 @@ def test_two_snapshots_share_the_totals_of_orders(spark, small_exports, monkeypa
     assert len(computed) == 1
     assert sorted((row[0] is not None, row[1] is not None, row[2]) for row in found) == [
         (False, False, 1), (True, True, 1)]
+
+
+def test_views_read_orders_that_were_staged_once(spark, small_exports):
+    counts = {row.model_name: row.row_count for row in jobs.publish_models_as_views(spark, small_exports).collect()}
+    assert len(counts) == 17 and counts["fct_orders"] == 4 and counts["fct_order_items"] == 5
+    for model in ("marts_fct_orders", "marts_fct_order_items", "staging_stg_orders"):
+        files = spark.table(model).inputFiles()
+        assert files and not any("/orders_dataset.parquet" in file for file in files)
